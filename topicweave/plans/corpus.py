@@ -171,3 +171,84 @@ CORPUS_CSV_SCHEMA = T.StructType(
 def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as CSV, then read it back under a declared schema (header skipped)."""
     return files.read_csv(spark, _corpus_csv(spark, data_dir), CORPUS_CSV_SCHEMA)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables (registered as views under their names)
+# that state what the queries above return; the tests compare both.
+
+ROW_COUNT_SQL = "SELECT count(*)::BIGINT AS n FROM news_docs"
+
+ROWS_PER_SOURCE_SQL = "SELECT source, count(*)::BIGINT AS n FROM news_docs GROUP BY source"
+
+PROJECTED_COLUMNS_SQL = """
+SELECT doc_id, tag AS label, source, length(text)::INTEGER AS n_chars FROM news_docs
+"""
+
+NUMERIC_LABELS_SQL = """
+WITH d AS (SELECT DISTINCT doc_id, crawled_at, tag FROM news_docs),
+t AS (SELECT *, regexp_replace(tag, '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g') AS s FROM d),
+v AS (
+  SELECT doc_id, crawled_at, tag,
+         CASE WHEN regexp_full_match(s, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(s AS DOUBLE) END AS label
+  FROM t
+)
+SELECT doc_id, crawled_at, tag, label,
+       CASE WHEN label IS NOT NULL AND abs(label) < 2147483648 THEN trunc(label)::INTEGER END AS code
+FROM v
+"""
+
+_NUMERIC_TAG = """CASE WHEN regexp_full_match(regexp_replace(tag, '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g'),
+  '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+  THEN TRY_CAST(regexp_replace(tag, '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g') AS DOUBLE) END"""
+
+LABEL_THREE_ROWS_SQL = f"SELECT doc_id, tag, text FROM news_docs WHERE {_NUMERIC_TAG} = 3.0"
+
+LABEL_ONE_OR_TWO_ROWS_SQL = f"SELECT doc_id, tag, text FROM news_docs WHERE {_NUMERIC_TAG} IN (1.0, 2.0)"
+
+CORPUS_WITH_REQUESTS_SQL = """
+SELECT CAST(doc_id AS VARCHAR) AS id, tag, text FROM news_docs
+UNION ALL
+SELECT id, id AS tag, content AS text FROM news_requests
+"""
+
+KEYED_SAMPLE_SQL = """
+SELECT doc_id, tag, text, source, crawled_at FROM news_docs
+WHERE ('0x' || substr(md5(CAST(doc_id AS VARCHAR)), 1, 8))::UBIGINT < 1288490189
+"""
+
+ROWS_PER_LABEL_NAME_ORACLE_SQL = """
+SELECT t.name AS name, count(*)::BIGINT AS n
+FROM (SELECT CASE WHEN regexp_full_match(trim(tag), '[0-9]+') THEN TRY_CAST(trim(tag) AS INTEGER) END AS code
+      FROM news_docs) d
+LEFT JOIN tag_names t ON d.code = t._id
+GROUP BY t.name
+"""
+
+_WORDS = """list_filter(string_split_regex(text, '\\r\\n|\\r|\\n| '), lambda w: w <> '')"""
+
+CORPUS_WORDS_SQL = f"""
+SELECT doc_id, crawled_at, (pos - 1)::INTEGER AS pos, words[pos] AS word
+FROM (SELECT doc_id, crawled_at, {_WORDS} AS words FROM news_docs) d,
+     LATERAL (SELECT unnest(generate_series(1, len(words))) AS pos) p
+"""
+
+WORD_COUNTS_SQL = f"""
+SELECT word, count(*)::BIGINT AS n
+FROM (SELECT unnest({_WORDS}) AS word FROM news_docs)
+GROUP BY word
+"""
+
+TOP_100_WORDS_SQL = f"""
+SELECT (row_number() OVER (ORDER BY n DESC, word))::INTEGER AS rank, word, n
+FROM ({WORD_COUNTS_SQL}) c
+ORDER BY n DESC, word
+LIMIT 100
+"""
+
+WORD_COUNT_LINES_SQL = f"SELECT '(' || word || ',' || n || ')' AS line FROM ({WORD_COUNTS_SQL}) c"
+
+CORPUS_AS_TEXT_SQL = "SELECT CAST(doc_id AS VARCHAR) AS doc_id, tag, text FROM news_docs"
+
+CORPUS_TYPED_SQL = "SELECT doc_id, tag, text FROM news_docs"

@@ -153,3 +153,39 @@ def flat_json_documents(df: DataFrame) -> DataFrame:
         field("tag", "array<string>"),
         field("score", "array<bigint>"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables (registered as views under their names)
+# that state what the queries above return; the tests compare both.
+
+TAG_COVERAGE_SQL = """
+SELECT count(*)::BIGINT AS n_rows, count(*) FILTER (WHERE len(tag) > 0)::BIGINT AS n_tagged FROM article_docs
+"""
+
+TAGGED_DOCUMENTS_SQL = "SELECT _id.oid AS oid, tag FROM article_docs WHERE len(tag) > 0"
+
+_SCORED = "SELECT _id.oid AS oid, name, score[1] AS first_score FROM article_docs"
+
+DOCUMENTS_BY_FIRST_SCORE_SQL = f"""
+SELECT (row_number() OVER (ORDER BY first_score DESC NULLS LAST, oid))::BIGINT AS rank, oid, name, first_score
+FROM ({_SCORED}) s
+"""
+
+TOP_DOCUMENT_SQL = f"SELECT oid, name, first_score FROM ({_SCORED}) s ORDER BY first_score DESC NULLS LAST, oid LIMIT 1"
+
+FIRST_20_BY_OID_SQL = "SELECT _id.oid AS oid, name, tag FROM article_docs ORDER BY oid LIMIT 20"
+
+SCORE_ELEMENTS_SQL = "SELECT _id.oid AS oid, score[1] AS first_score, score[4] AS fourth_score FROM article_docs"
+
+OBJECT_ID_KEYS_SQL = "SELECT _id.oid AS id, name FROM article_docs"
+
+JOINED_TAGS_SQL = "SELECT _id.oid AS oid, trim(coalesce(array_to_string(tag, ','), '')) AS tags FROM article_docs"
+
+COLLECTION_SQL = "SELECT _id, name, age, tag, score, updated_at FROM article_docs"
+
+DOUBLED_COLLECTION_SQL = """
+SELECT _id.oid AS oid, name, age, tag, score FROM article_docs
+UNION ALL
+SELECT _id.oid AS oid, name, age, tag, score FROM article_docs
+"""

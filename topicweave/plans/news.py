@@ -266,3 +266,92 @@ def classify_texts(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
         ranked.select("req_id", "id", "rank", F.col("topic").alias("code"), F.get(lookup, F.col("topic")).alias("name"), "weight")
         .where(F.col("name").isNotNull())
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables (registered as views under their names)
+# that state what the feature queries return; the tests compare both.
+
+_DOC_TOKENS = """
+SELECT doc_id, crawled_at,
+       list_filter(regexp_split_to_array(lower(coalesce(text, '')), '[ \\t\\n\\x0B\\f\\r]+'), lambda t: t <> '') AS tokens
+FROM (SELECT DISTINCT doc_id, crawled_at, text FROM news_docs) d
+"""
+
+DOCUMENT_TOKENS_SQL = _DOC_TOKENS
+
+# MurmurHash3 x86 32-bit with seed 42 of each word's UTF-8 bytes, taken
+# modulo the width 4096 (a power of two, so the unsigned value suffices).
+# Arithmetic is on UBIGINT, reduced modulo 2^32 after each product or shift.
+_WORD_BUCKETS = """
+v AS (SELECT w, strlen(w)::UBIGINT AS n, hex(encode(w)) AS h FROM vocab),
+b AS (
+  SELECT w, n,
+    list_transform(range(0, (n // 4)::BIGINT), lambda i:
+        ('0x' || substr(h, (8*i+1)::BIGINT, 2))::UBIGINT
+      | (('0x' || substr(h, (8*i+3)::BIGINT, 2))::UBIGINT << 8)
+      | (('0x' || substr(h, (8*i+5)::BIGINT, 2))::UBIGINT << 16)
+      | (('0x' || substr(h, (8*i+7)::BIGINT, 2))::UBIGINT << 24)) AS ks,
+    list_reduce(list_transform(range(0, (n % 4)::BIGINT), lambda j:
+        ('0x' || substr(h, (8*(n // 4) + 2*j + 1)::BIGINT, 2))::UBIGINT << (8*j)), lambda a, x: a | x, 0::UBIGINT) AS tail
+  FROM v
+),
+m AS (
+  SELECT w, n,
+    list_transform(ks, lambda k: (((((k * 3432918353) % 4294967296) << 15) % 4294967296
+                              | (((k * 3432918353) % 4294967296) >> 17)) * 461845907) % 4294967296) AS mk,
+    (((((tail * 3432918353) % 4294967296) << 15) % 4294967296
+      | (((tail * 3432918353) % 4294967296) >> 17)) * 461845907) % 4294967296 AS mt
+  FROM b
+),
+r AS (
+  SELECT w, n, mt,
+    list_reduce(mk, lambda hh, k: ((((xor(hh, k) << 13) % 4294967296) | (xor(hh, k) >> 19)) * 5 + 3864292196) % 4294967296,
+                42::UBIGINT) AS h1
+  FROM m
+),
+f AS (SELECT w, xor(xor(h1, mt), n) AS h2 FROM r),
+g1 AS (SELECT w, (xor(h2, h2 >> 16) * 2246822507) % 4294967296 AS h3 FROM f),
+g2 AS (SELECT w, (xor(h3, h3 >> 13) * 3266489909) % 4294967296 AS h4 FROM g1),
+buckets AS (SELECT w, (xor(h4, h4 >> 16) % 4096)::INTEGER AS bucket FROM g2)
+"""
+
+DOCUMENT_BUCKET_COUNTS_SQL = f"""
+WITH t AS (SELECT doc_id, crawled_at, unnest(tokens) AS w FROM ({_DOC_TOKENS}) d),
+vocab AS (SELECT DISTINCT w FROM t),
+{_WORD_BUCKETS}
+SELECT doc_id, crawled_at, bucket, count(*)::DOUBLE AS tf
+FROM t JOIN buckets USING (w)
+GROUP BY doc_id, crawled_at, bucket
+"""
+
+_ROW_BUCKETS = f"""
+rt AS (
+  SELECT row_number() OVER () AS rid,
+         list_filter(regexp_split_to_array(lower(coalesce(text, '')), '[ \\t\\n\\x0B\\f\\r]+'), lambda t: t <> '') AS tokens
+  FROM news_docs
+),
+t AS (SELECT rid, unnest(tokens) AS w FROM rt),
+vocab AS (SELECT DISTINCT w FROM t),
+{_WORD_BUCKETS},
+dfs AS (SELECT bucket, count(DISTINCT rid) AS df FROM t JOIN buckets USING (w) GROUP BY bucket),
+idf AS (
+  SELECT g.bucket::INTEGER AS bucket, coalesce(dfs.df, 0)::BIGINT AS df,
+         ln(((SELECT count(*) FROM news_docs) + 1.0) / (coalesce(dfs.df, 0) + 1.0)) AS idf
+  FROM range(0, 4096) g(bucket) LEFT JOIN dfs ON dfs.bucket = g.bucket
+)
+"""
+
+BUCKET_IDF_SQL = f"WITH {_ROW_BUCKETS} SELECT bucket, df, idf FROM idf"
+
+DOCUMENT_TFIDF_SQL = f"""
+WITH {_ROW_BUCKETS},
+dt AS (SELECT doc_id, crawled_at, unnest(tokens) AS w FROM ({_DOC_TOKENS}) d),
+tf AS (
+  SELECT doc_id, crawled_at, bucket, count(*)::DOUBLE AS tf
+  FROM dt JOIN buckets USING (w)
+  GROUP BY doc_id, crawled_at, bucket
+)
+SELECT doc_id, crawled_at, tf.bucket, tf, tf * idf.idf AS tfidf
+FROM tf JOIN idf ON tf.bucket = idf.bucket
+"""

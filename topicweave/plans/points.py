@@ -113,3 +113,28 @@ def libsvm_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = with_sparse_features(pts.where(F.col("reason").isNull()))
     files.write_libsvm(valid.select(F.col("label").cast("double"), "features"), out)
     return files.read_lines(spark, out).select(F.col("value").alias("line"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over ``sparse_points`` that state what the queries return.
+
+_VALID_POINTS = """
+SELECT * FROM sparse_points
+WHERE len(indices) = len(vals)
+  AND len(list_filter(indices, lambda i: i IS NULL OR i < 0 OR i >= width)) = 0
+  AND len(list_distinct(indices)) = len(indices)
+"""
+
+DENSE_VALUES_SQL = f"""
+SELECT point_id,
+       list_transform(generate_series(0, width - 1),
+                      lambda p: coalesce(vals[list_position(indices, p::INTEGER)], 0.0)::DOUBLE) AS values
+FROM ({_VALID_POINTS}) v
+"""
+
+ELEMENTS_5_AND_4095_SQL = f"""
+SELECT point_id,
+       coalesce(vals[list_position(indices, 5)], 0.0)::DOUBLE AS v5,
+       CASE WHEN width > 4095 THEN coalesce(vals[list_position(indices, 4095)], 0.0)::DOUBLE END AS v4095
+FROM ({_VALID_POINTS}) v
+"""

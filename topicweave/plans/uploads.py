@@ -61,3 +61,18 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.select("batch_id", F.posexplode(lines("body")).alias("pos", "text")).select(
         "batch_id", F.concat_ws(".", F.col("pos").cast("string"), F.col("pos").cast("string")).alias("id"), "text"
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statement that states what assign_ids returns.
+
+BATCH_TEXT_IDS_SQL = """
+WITH p AS (
+  SELECT batch_id, string_split_regex(body, '\\r\\n|\\r|\\n') AS parts,
+         regexp_matches(body, '[\\r\\n]$') AS ends_in_break
+  FROM json_batches WHERE body IS NOT NULL
+),
+l AS (SELECT batch_id, CASE WHEN ends_in_break THEN parts[1:len(parts) - 1] ELSE parts END AS ls FROM p)
+SELECT batch_id, (i - 1) || '.' || (i - 1) AS id, ls[i] AS text
+FROM l, LATERAL (SELECT unnest(generate_series(1, len(ls))) AS i) g
+"""

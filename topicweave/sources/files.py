@@ -22,8 +22,14 @@ CSV_WRITE_OPTIONS = {
     "nullValue": None,
     "emptyValue": '""',
 }
+# A null is written as an unquoted empty field and an empty string as "".
+# On reading, Spark turns both into the null marker unless they differ, so
+# the reader's null marker is a lone NUL character (which a quoted empty
+# field never equals) and the empty string reads back as itself.
 CSV_READ_OPTIONS = {
     "header": "true",
+    "nullValue": "\u0000",
+    "emptyValue": "",
     "multiLine": "true",
     "quote": '"',
     "escape": '"',
