@@ -47,3 +47,16 @@ CASES = [
 def test_matches_sql(spark, data_root, folder, name, query, sql):
     data_dir = f"{data_root}/{folder}"
     assert_same(query(spark, data_dir), duck(data_dir), sql)
+
+
+UPLOAD_CASES = [
+    ("parse_documents", uploads.parse_documents, uploads.PARSED_LINES_SQL),
+    ("ingest_json_documents", uploads.ingest_json_documents, uploads.PARSED_DOCUMENTS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,query,sql", UPLOAD_CASES, ids=[c[0] for c in UPLOAD_CASES])
+def test_uploads_match_sql(spark, data_root, folder, name, query, sql):
+    data_dir = f"{data_root}/{folder}"
+    assert_same(query(spark, data_dir), duck(data_dir), sql)

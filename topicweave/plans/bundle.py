@@ -97,15 +97,16 @@ def train_bundle(
     quarantine = corpus.where(label_value("tag").isNull())
     quarantine.write.mode("overwrite").parquet(f"{path}/quarantine")
 
-    train = (
-        training_rows(corpus)
-        .select(*keys, "label", "text")
+    tokenizer = tokenizer_stage("text")
+    hashing = hashing_stage(width)
+    # Hash before the shuffle: the sparse count vectors, not the texts, are
+    # what gets repartitioned and kept for the iterations.
+    tf = (
+        hashing.transform(tokenizer.transform(training_rows(corpus).select(*keys, "label", "text")))
+        .select(*keys, "label", "tf")
         .repartition(n_parts, *keys)
         .sortWithinPartitions(*keys)
     )
-    tokenizer = tokenizer_stage("text")
-    hashing = hashing_stage(width)
-    tf = hashing.transform(tokenizer.transform(train)).select(*keys, "label", "tf")
     tf = tf.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         idf_model = fit_idf(tf)

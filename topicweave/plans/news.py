@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from topicweave.functions.text import tokens
 from topicweave.operators import features, labeling, segment as seg, topics
 from topicweave.plans.bundle import TopicBundle, bundle_exists, load_bundle, train_bundle, training_rows
-from topicweave.session import output_dir, read_table
+from topicweave.session import broadcast_if_small, output_dir, read_table
 
 DOC_KEY = ["doc_id", "crawled_at"]
 
@@ -24,6 +24,16 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "news_docs").dropDuplicates(DOC_KEY)
 
 
+def distinct_documents(df: DataFrame) -> DataFrame:
+    """One row per (doc_id, crawled_at) of a per-row result.
+
+    Rows with equal keys are copies, so their results are equal too. Scoring
+    every row and then dropping repeated keys shuffles only the small results
+    instead of the texts; copies are few, so the repeated work is small.
+    """
+    return df.dropDuplicates(DOC_KEY)
+
+
 # ---------------------------------------------------------------- bundle
 
 
@@ -67,7 +77,8 @@ def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashing_tf(spark: SparkSession, data_dir: str, width: int = features.DEFAULT_WIDTH) -> DataFrame:
     """``doc_id, crawled_at, bucket, tf``: token counts per hash bucket, one row per used bucket."""
-    tf = features.hashed_tf(documents(spark, data_dir), "text", width)
+    corpus = read_table(spark, data_dir, "news_docs").select(*DOC_KEY, "text")
+    tf = distinct_documents(features.hashed_tf(corpus, "text", width).select(*DOC_KEY, "tf"))
     return features.long_form(tf, DOC_KEY)
 
 
@@ -79,9 +90,10 @@ def idf_fit(spark: SparkSession, data_dir: str, width: int = features.DEFAULT_WI
 
 def tfidf(spark: SparkSession, data_dir: str, width: int = features.DEFAULT_WIDTH) -> DataFrame:
     """``doc_id, crawled_at, bucket, tf, tfidf``: bucket counts times corpus idf, not normalised."""
-    corpus = read_table(spark, data_dir, "news_docs")
-    model = features.fit_idf(features.hashed_tf(corpus.select("text"), "text", width))
-    weighted = model.transform(features.hashed_tf(documents(spark, data_dir), "text", width))
+    corpus = read_table(spark, data_dir, "news_docs").select(*DOC_KEY, "text")
+    tf = features.hashed_tf(corpus, "text", width).select(*DOC_KEY, "tf")
+    model = features.fit_idf(tf)
+    weighted = model.transform(distinct_documents(tf))
     return features.long_form(weighted, DOC_KEY, "tf", "tfidf")
 
 
@@ -98,7 +110,8 @@ def idf_save_load(spark: SparkSession, data_dir: str, width: int = features.DEFA
     other = spark.newSession()
     loaded = PipelineModel.load(path)
     check_width(loaded, width)
-    weighted = loaded.transform(documents(other, data_dir))
+    tf = PipelineModel(stages=loaded.stages[:2]).transform(read_table(other, data_dir, "news_docs").select(*DOC_KEY, "text"))
+    weighted = loaded.stages[2].transform(distinct_documents(tf.select(*DOC_KEY, "tf")))
     return features.long_form(weighted, DOC_KEY, "tf", "tfidf").select(*DOC_KEY, "bucket", "tfidf")
 
 
@@ -148,7 +161,8 @@ def describe_topics(spark: SparkSession, data_dir: str, n_terms: int = 5) -> Dat
 def infer_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, crawled_at, dist``: inferred topic proportions of every distinct document."""
     bundle = ensure_bundle(spark, data_dir)
-    return bundle.infer(documents(spark, data_dir).select(*DOC_KEY, "text")).select(*DOC_KEY, "dist")
+    corpus = read_table(spark, data_dir, "news_docs").select(*DOC_KEY, "text")
+    return distinct_documents(bundle.infer(corpus).select(*DOC_KEY, "dist"))
 
 
 def lda_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,8 +176,8 @@ def lda_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     other = spark.newSession()
     reloaded = LocalLDAModel.load(path)
     pipeline = PipelineModel(stages=bundle.pipeline.stages[:3] + [reloaded])
-    out = pipeline.transform(documents(other, data_dir).select(*DOC_KEY, "text"))
-    return out.select(*DOC_KEY, topics.dist_array("dist_vec").alias("dist"))
+    out = pipeline.transform(read_table(other, data_dir, "news_docs").select(*DOC_KEY, "text"))
+    return distinct_documents(out.select(*DOC_KEY, topics.dist_array("dist_vec").alias("dist")))
 
 
 def topic_top_words(spark: SparkSession, data_dir: str, n_terms: int = 5) -> DataFrame:
@@ -195,10 +209,11 @@ def topic_name_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row ``n, n_match, accuracy``: labeled documents whose strongest topic's name is their label's name."""
     bundle = ensure_bundle(spark, data_dir)
     tags = read_table(spark, data_dir, "tag_names").select(F.col("_id").cast("int").alias("label"), F.col("name").alias("label_name"))
-    docs = training_rows(documents(spark, data_dir)).select(*DOC_KEY, "label", "text")
-    scored = bundle.infer(docs.join(tags, "label", "inner"))
+    docs = training_rows(read_table(spark, data_dir, "news_docs")).select(*DOC_KEY, "label", "text")
+    scored = distinct_documents(bundle.infer(docs).select(*DOC_KEY, "label", "dist"))
     first = F.get(labeling.names_lookup(bundle.names), labeling.top_k("dist", 1)[0].getField("topic"))
-    evaluated = scored.where(~labeling.is_all_zero("dist")).select((first == F.col("label_name")).alias("hit"))
+    labeled = scored.join(broadcast_if_small(tags), "label", "inner")
+    evaluated = labeled.where(~labeling.is_all_zero("dist")).select((first == F.col("label_name")).alias("hit"))
     return evaluated.agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.coalesce("hit", F.lit(False))).alias("n_match")
     ).select("n", "n_match", (F.col("n_match") / F.col("n")).alias("accuracy"))
@@ -207,8 +222,8 @@ def topic_name_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_corpus_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, crawled_at, names``: each distinct document's two strongest topic names, stored as a table."""
     bundle = ensure_bundle(spark, data_dir)
-    scored = bundle.infer(documents(spark, data_dir).select(*DOC_KEY, "text"))
-    out = scored.select(*DOC_KEY, labeling.top_names("dist", bundle.names, 2).alias("names"))
+    scored = bundle.infer(read_table(spark, data_dir, "news_docs").select(*DOC_KEY, "text"))
+    out = distinct_documents(scored.select(*DOC_KEY, labeling.top_names("dist", bundle.names, 2).alias("names")))
     path = f"{bundle.path}/tagged_corpus"
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -239,8 +254,8 @@ def segment_index_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 def _request_texts(spark: SparkSession, data_dir: str, bundle: TopicBundle) -> DataFrame:
     """Requests with ``text``: their words joined by single spaces, segmented with the bundle's lexicon."""
     reqs = read_table(spark, data_dir, "news_requests").select("req_id", "id", "content")
-    words = seg.segment(reqs, bundle.lexicon(spark), key="req_id", text_col="content")
-    return reqs.join(words, "req_id", "left").select("req_id", "id", F.array_join("words", " ").alias("text"))
+    words = seg.segment(reqs, bundle.lexicon(spark), key="req_id", text_col="content", carry=("id",))
+    return words.select("req_id", "id", F.array_join("words", " ").alias("text"))
 
 
 def featurize_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,3 +76,45 @@ l AS (SELECT batch_id, CASE WHEN ends_in_break THEN parts[1:len(parts) - 1] ELSE
 SELECT batch_id, (i - 1) || '.' || (i - 1) AS id, ls[i] AS text
 FROM l, LATERAL (SELECT unnest(generate_series(1, len(ls))) AS i) g
 """
+
+_NON_BLANK_LINES = """
+WITH p AS (
+  SELECT batch_id, string_split_regex(body, '\\r\\n|\\r|\\n') AS parts,
+         regexp_matches(body, '[\\r\\n]$') AS ends_in_break
+  FROM json_batches WHERE body IS NOT NULL
+),
+l AS (SELECT batch_id, CASE WHEN ends_in_break THEN parts[1:len(parts) - 1] ELSE parts END AS ls FROM p),
+n AS (
+  SELECT batch_id, i::INTEGER AS line_no, ls[i] AS line
+  FROM l, LATERAL (SELECT unnest(generate_series(1, len(ls))) AS i) g
+),
+b0 AS (
+  SELECT *, CASE WHEN json_valid(line) THEN line ELSE '0' END AS valid_json
+  FROM n WHERE regexp_replace(line, '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g') <> ''
+),
+b1 AS (SELECT *, json_type(valid_json) = 'OBJECT' AS ok FROM b0),
+b AS (SELECT batch_id, line_no, ok, CASE WHEN ok THEN valid_json ELSE '{}' END AS line FROM b1),
+g AS (
+  SELECT batch_id, line_no, ok,
+    json_extract_string(line, '$.name') AS name,
+    CASE WHEN json_type(line, '$.age') IN ('BIGINT', 'UBIGINT')
+              AND TRY_CAST(json_extract_string(line, '$.age') AS BIGINT) BETWEEN -2147483648 AND 2147483647
+         THEN CAST(json_extract_string(line, '$.age') AS INTEGER) END AS age,
+    CASE WHEN json_type(line, '$.tag') = 'ARRAY' THEN json_extract_string(line, '$.tag[*]') END AS tag,
+    CASE WHEN json_type(line, '$.score') = 'ARRAY'
+              AND coalesce(list_bool_and(list_transform(json_extract(line, '$.score[*]'),
+                    lambda e: json_type(e) = 'NULL' OR (json_type(e) IN ('BIGINT', 'UBIGINT')
+                      AND TRY_CAST(json_extract_string(e, '$') AS BIGINT) BETWEEN -2147483648 AND 2147483647))), true)
+         THEN list_transform(json_extract_string(line, '$.score[*]'), lambda e: CAST(e AS INTEGER)) END AS score
+  FROM b WHERE ok
+),
+f AS (
+  SELECT * FROM g
+  UNION ALL
+  SELECT batch_id, line_no, ok, NULL, NULL, NULL, NULL FROM b WHERE NOT ok
+)
+"""
+
+PARSED_LINES_SQL = _NON_BLANK_LINES + "SELECT batch_id, line_no, ok, name, age, tag, score FROM f"
+
+PARSED_DOCUMENTS_SQL = _NON_BLANK_LINES + "SELECT batch_id, line_no, name, age, tag, score FROM f WHERE ok"
