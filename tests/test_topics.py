@@ -110,3 +110,14 @@ def test_width_mismatch_is_an_error(planted, spark):
             load_bundle(spark, bundle.path)
     finally:
         spark.createDataFrame([bundle.meta]).coalesce(1).write.mode("overwrite").json(f"{bundle.path}/meta")
+
+
+def test_likelihood_recomputed_from_tables_matches_training(planted):
+    bundle, _, docs = planted
+    feats = bundle.training_features(docs.where(~F.col("held_out")))
+    ll = bundle.lda.logLikelihood(feats)
+    assert math.isclose(ll, bundle.meta["log_likelihood"], rel_tol=1e-9)
+    from topicweave.plans.bundle import total_weight
+
+    lp = -ll / total_weight(feats)
+    assert math.isclose(lp, bundle.meta["log_perplexity"], rel_tol=1e-9)

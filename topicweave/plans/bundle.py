@@ -50,6 +50,15 @@ class TopicBundle:
         staged = df if text_col == "text" else df.withColumn("text", F.col(text_col))
         return PipelineModel(stages=self.pipeline.stages[:3]).transform(staged)
 
+    def training_features(self, corpus: DataFrame) -> DataFrame:
+        """``keys, label, tf, tfidf`` of the corpus's training rows, laid out as during training."""
+        keys = str(self.meta.get("key_cols") or "doc_id,crawled_at").split(",")
+        n_parts = int(self.meta.get("num_partitions") or 0) or int(
+            corpus.sparkSession.conf.get("spark.sql.shuffle.partitions")
+        )
+        stages = self.pipeline.stages
+        return stages[2].transform(training_counts(corpus, stages[0], stages[1], n_parts, keys))
+
     def infer(self, df: DataFrame, text_col: str = "text") -> DataFrame:
         """Add the inferred topic distribution ``dist`` (array<double>) of each row's text."""
         staged = df if text_col == "text" else df.withColumn("text", F.col(text_col))
@@ -65,6 +74,23 @@ def training_rows(corpus: DataFrame) -> DataFrame:
     return corpus.where(label_value("tag").isNotNull()).withColumn("label", label_code("tag"))
 
 
+def training_counts(corpus: DataFrame, tokenizer, hashing, n_parts: int, keys: list) -> DataFrame:
+    """``keys, label, tf`` of the training rows, hash partitioned on the keys and sorted.
+
+    Tokens are hashed before the shuffle, so the sparse count vectors, not the
+    texts, are repartitioned. The fixed layout makes the fit, and the
+    evaluation figures (whose inference seeds follow row positions), the
+    same for the same data and settings.
+    """
+    rows = training_rows(corpus).select(*keys, "label", "text")
+    return (
+        hashing.transform(tokenizer.transform(rows))
+        .select(*keys, "label", "tf")
+        .repartition(n_parts, *keys)
+        .sortWithinPartitions(*keys)
+    )
+
+
 def train_bundle(
     spark: SparkSession,
     corpus: DataFrame,
@@ -99,15 +125,7 @@ def train_bundle(
 
     tokenizer = tokenizer_stage("text")
     hashing = hashing_stage(width)
-    # Hash before the shuffle: the sparse count vectors, not the texts, are
-    # what gets repartitioned and kept for the iterations.
-    tf = (
-        hashing.transform(tokenizer.transform(training_rows(corpus).select(*keys, "label", "text")))
-        .select(*keys, "label", "tf")
-        .repartition(n_parts, *keys)
-        .sortWithinPartitions(*keys)
-    )
-    tf = tf.persist(StorageLevel.MEMORY_AND_DISK)
+    tf = training_counts(corpus, tokenizer, hashing, n_parts, keys).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         idf_model = fit_idf(tf)
         feats = idf_model.transform(tf)
@@ -128,8 +146,9 @@ def train_bundle(
         names.coalesce(1).write.mode("overwrite").parquet(f"{path}/topic_names")
 
         log_likelihood = float(lda_model.logLikelihood(feats))
-        log_perplexity = float(lda_model.logPerplexity(feats))
-        n_train = tf.count()
+        log_perplexity = -log_likelihood / total_weight(feats)
+        n_train = int(idf_model.numDocs)
+        names_by_code = labeling.names_list(names)
     finally:
         tf.unpersist()
 
@@ -142,12 +161,23 @@ def train_bundle(
         "log_likelihood": log_likelihood,
         "log_perplexity": log_perplexity,
         "has_lexicon": lexicon is not None,
+        "num_partitions": int(n_parts),
+        "key_cols": ",".join(keys),
     }
     spark.createDataFrame([meta]).coalesce(1).write.mode("overwrite").json(f"{path}/meta")
-    bundle = load_bundle(spark, path)
+    names_by_code = (names_by_code + [None] * k)[:k]
+    bundle = TopicBundle(path=path, pipeline=pipeline, names=names_by_code, width=int(width), meta=meta)
     return bundle, spark.read.parquet(f"{path}/topic_names")
 
 
+def total_weight(feats: DataFrame, col: str = "tfidf") -> float:
+    """Sum of all feature values of a corpus (the denominator of log perplexity)."""
+    from topicweave.functions.vectors import vector_parts
+
+    values = vector_parts(col).getField("values")
+    return float(feats.select(F.aggregate(values, F.lit(0.0), lambda a, x: a + x).alias("w")).agg(F.sum("w")).first()[0] or 0.0)
+
+
 def load_bundle(spark: SparkSession, path: str) -> TopicBundle:
     """Load a saved bundle and check that its parts agree on the hashing width."""
     meta_row = spark.read.json(f"{path}/meta").first()

@@ -14,11 +14,16 @@ from pyspark.sql import functions as F
 from topicweave.functions.text import tokens
 from topicweave.operators import features, labeling, segment as seg, topics
 from topicweave.plans.bundle import TopicBundle, bundle_exists, load_bundle, train_bundle, training_rows
-from topicweave.session import broadcast_if_small, output_dir, read_table
+from topicweave.session import broadcast_if_small, cut_lineage, output_dir, read_table, spread
 
 DOC_KEY = ["doc_id", "crawled_at"]
 
 
+def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The news corpus as read, spread over the task slots for text-heavy work."""
+    return spread(read_table(spark, data_dir, "news_docs"))
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct news documents: one row per (doc_id, crawled_at); such rows are copies."""
     return read_table(spark, data_dir, "news_docs").dropDuplicates(DOC_KEY)
@@ -47,7 +52,7 @@ def train_named_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``code, name``. The bundle folder is replaced as a whole, so
     retraining never appends topic names.
     """
-    corpus = read_table(spark, data_dir, "news_docs")
+    corpus = read_corpus(spark, data_dir)
     _, names = train_bundle(
         spark,
         corpus,
@@ -77,20 +82,20 @@ def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashing_tf(spark: SparkSession, data_dir: str, width: int = features.DEFAULT_WIDTH) -> DataFrame:
     """``doc_id, crawled_at, bucket, tf``: token counts per hash bucket, one row per used bucket."""
-    corpus = read_table(spark, data_dir, "news_docs").select(*DOC_KEY, "text")
+    corpus = read_corpus(spark, data_dir).select(*DOC_KEY, "text")
     tf = distinct_documents(features.hashed_tf(corpus, "text", width).select(*DOC_KEY, "tf"))
     return features.long_form(tf, DOC_KEY)
 
 
 def idf_fit(spark: SparkSession, data_dir: str, width: int = features.DEFAULT_WIDTH) -> DataFrame:
     """``bucket, df, idf`` for every bucket, over all corpus rows as read."""
-    tf = features.hashed_tf(read_table(spark, data_dir, "news_docs").select("text"), "text", width)
+    tf = features.hashed_tf(read_corpus(spark, data_dir).select("text"), "text", width)
     return features.idf_table(spark, features.fit_idf(tf))
 
 
 def tfidf(spark: SparkSession, data_dir: str, width: int = features.DEFAULT_WIDTH) -> DataFrame:
     """``doc_id, crawled_at, bucket, tf, tfidf``: bucket counts times corpus idf, not normalised."""
-    corpus = read_table(spark, data_dir, "news_docs").select(*DOC_KEY, "text")
+    corpus = read_corpus(spark, data_dir).select(*DOC_KEY, "text")
     tf = features.hashed_tf(corpus, "text", width).select(*DOC_KEY, "tf")
     model = features.fit_idf(tf)
     weighted = model.transform(distinct_documents(tf))
@@ -101,7 +106,7 @@ def idf_save_load(spark: SparkSession, data_dir: str, width: int = features.DEFA
     """Fit idf, save it with its tokenizer and width, reload it in a new session and apply it."""
     from pyspark.ml import PipelineModel
 
-    corpus = read_table(spark, data_dir, "news_docs")
+    corpus = read_corpus(spark, data_dir)
     tokenizer, hashing = features.tokenizer_stage("text"), features.hashing_stage(width)
     model = features.fit_idf(hashing.transform(tokenizer.transform(corpus.select("text"))))
     path = output_dir(spark, data_dir, "idf_model")
@@ -110,7 +115,7 @@ def idf_save_load(spark: SparkSession, data_dir: str, width: int = features.DEFA
     other = spark.newSession()
     loaded = PipelineModel.load(path)
     check_width(loaded, width)
-    tf = PipelineModel(stages=loaded.stages[:2]).transform(read_table(other, data_dir, "news_docs").select(*DOC_KEY, "text"))
+    tf = PipelineModel(stages=loaded.stages[:2]).transform(read_corpus(other, data_dir).select(*DOC_KEY, "text"))
     weighted = loaded.stages[2].transform(distinct_documents(tf.select(*DOC_KEY, "tf")))
     return features.long_form(weighted, DOC_KEY, "tf", "tfidf").select(*DOC_KEY, "bucket", "tfidf")
 
@@ -125,11 +130,10 @@ def check_width(pipeline, width: int) -> None:
 # ---------------------------------------------------------------- topic model
 
 
-def _fit_topic_model(spark: SparkSession, data_dir: str):
-    """Fit the topic model on the labeled rows (as in the bundle) and return it with its features."""
+def _training_features(spark: SparkSession, data_dir: str):
+    """The bundle and its training rows' features, in the layout used when it was fitted."""
     bundle = ensure_bundle(spark, data_dir)
-    train = training_rows(read_table(spark, data_dir, "news_docs"))
-    return bundle, train
+    return bundle, bundle.training_features(read_corpus(spark, data_dir)).select("tfidf")
 
 
 def lda_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,15 +145,21 @@ def lda_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lda_log_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: the variational lower bound on the training rows' log likelihood."""
-    bundle, train = _fit_topic_model(spark, data_dir)
-    ll = bundle.lda.logLikelihood(bundle.features(train))
+    bundle, feats = _training_features(spark, data_dir)
+    ll = bundle.lda.logLikelihood(feats)
     return spark.createDataFrame([(float(ll),)], "log_likelihood double")
 
 
 def lda_log_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: the upper bound on the training rows' log perplexity."""
-    bundle, train = _fit_topic_model(spark, data_dir)
-    lp = bundle.lda.logPerplexity(bundle.features(train))
+    from topicweave.plans.bundle import total_weight
+
+    bundle, feats = _training_features(spark, data_dir)
+    feats = feats.persist()
+    try:
+        lp = -bundle.lda.logLikelihood(feats) / total_weight(feats)
+    finally:
+        feats.unpersist()
     return spark.createDataFrame([(float(lp),)], "log_perplexity double")
 
 
@@ -161,7 +171,7 @@ def describe_topics(spark: SparkSession, data_dir: str, n_terms: int = 5) -> Dat
 def infer_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, crawled_at, dist``: inferred topic proportions of every distinct document."""
     bundle = ensure_bundle(spark, data_dir)
-    corpus = read_table(spark, data_dir, "news_docs").select(*DOC_KEY, "text")
+    corpus = read_corpus(spark, data_dir).select(*DOC_KEY, "text")
     return distinct_documents(bundle.infer(corpus).select(*DOC_KEY, "dist"))
 
 
@@ -176,27 +186,29 @@ def lda_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     other = spark.newSession()
     reloaded = LocalLDAModel.load(path)
     pipeline = PipelineModel(stages=bundle.pipeline.stages[:3] + [reloaded])
-    out = pipeline.transform(read_table(other, data_dir, "news_docs").select(*DOC_KEY, "text"))
+    out = pipeline.transform(read_corpus(other, data_dir).select(*DOC_KEY, "text"))
     return distinct_documents(out.select(*DOC_KEY, topics.dist_array("dist_vec").alias("dist")))
 
 
 def topic_top_words(spark: SparkSession, data_dir: str, n_terms: int = 5) -> DataFrame:
     """``topic, rank, bucket, weight, words``: the corpus words hashing into each top bucket.
 
-    Distinct tokens are found with a partial-then-final aggregate, hashed with
-    the bundle's own hashing stage, and matched to the topics' top buckets.
+    The distinct tokens are found with a partial-then-final aggregate and
+    checkpointed, so each distinct word (not each occurrence) is hashed with
+    the bundle's own hashing stage; then they are matched to the topics' top
+    buckets.
     """
+    from topicweave.functions.vectors import vector_parts
+
     bundle = ensure_bundle(spark, data_dir)
     top = topics.describe_topics(bundle.lda, n_terms)
-    corpus = read_table(spark, data_dir, "news_docs").select("text")
-    vocab = corpus.select(F.explode(tokens("text")).alias("word")).distinct()
+    corpus = read_corpus(spark, data_dir).select("text")
+    vocab = cut_lineage(corpus.select(F.explode(tokens("text")).alias("word")).distinct())
     hashed = bundle.pipeline.stages[1].transform(vocab.select("word", F.array("word").alias("tokens")))
-    from topicweave.functions.vectors import vector_parts
-
     buckets = hashed.select("word", F.get(vector_parts("tf").getField("indices"), 0).alias("bucket"))
-    wanted = top.select("bucket").distinct()
+    wanted = F.broadcast(top.select("bucket").distinct())
     words = (
-        buckets.join(F.broadcast(wanted), "bucket", "left_semi")
+        buckets.join(wanted, "bucket", "left_semi")
         .groupBy("bucket")
         .agg(F.array_sort(F.collect_list("word")).alias("words"))
     )
@@ -209,7 +221,7 @@ def topic_name_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row ``n, n_match, accuracy``: labeled documents whose strongest topic's name is their label's name."""
     bundle = ensure_bundle(spark, data_dir)
     tags = read_table(spark, data_dir, "tag_names").select(F.col("_id").cast("int").alias("label"), F.col("name").alias("label_name"))
-    docs = training_rows(read_table(spark, data_dir, "news_docs")).select(*DOC_KEY, "label", "text")
+    docs = training_rows(read_corpus(spark, data_dir)).select(*DOC_KEY, "label", "text")
     scored = distinct_documents(bundle.infer(docs).select(*DOC_KEY, "label", "dist"))
     first = F.get(labeling.names_lookup(bundle.names), labeling.top_k("dist", 1)[0].getField("topic"))
     labeled = scored.join(broadcast_if_small(tags), "label", "inner")
@@ -222,7 +234,7 @@ def topic_name_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_corpus_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, crawled_at, names``: each distinct document's two strongest topic names, stored as a table."""
     bundle = ensure_bundle(spark, data_dir)
-    scored = bundle.infer(read_table(spark, data_dir, "news_docs").select(*DOC_KEY, "text"))
+    scored = bundle.infer(read_corpus(spark, data_dir).select(*DOC_KEY, "text"))
     out = distinct_documents(scored.select(*DOC_KEY, labeling.top_names("dist", bundle.names, 2).alias("names")))
     path = f"{bundle.path}/tagged_corpus"
     out.write.mode("overwrite").parquet(path)

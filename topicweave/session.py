@@ -56,3 +56,40 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` as a reliable checkpoint in the shared checkpoint folder.
+
+    Used where later steps must not be pushed below this point by the
+    optimizer (or where a long lineage should not be recomputed after an
+    executor loss). Without a checkpoint folder the data is written as a
+    Parquet table under the work folder instead.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        root = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if root:
+            sc.setCheckpointDir(root)
+    if sc.getCheckpointDir() is not None:
+        return df.checkpoint(eager=True)
+    path = fresh_dir(df.sparkSession, "materialised")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a freshly read table over the cluster when it has fewer partitions than task slots.
+
+    Scans of a few large row groups give few tasks; CPU-heavy per-row work
+    (tokenizing, topic inference) after them would run on a handful of
+    cores. At scale the scan already has more partitions than slots and
+    nothing is added. Apply it to scans only: finding the partition count of
+    a plan with shuffles would run those shuffles.
+    """
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
