@@ -13,6 +13,8 @@ the parts cannot drift apart:
 
 from __future__ import annotations
 
+import logging
+import time
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -27,6 +29,21 @@ from topicweave.operators import labeling, topics
 from topicweave.operators.features import DEFAULT_WIDTH, fit_idf, hashing_stage, tokenizer_stage
 
 
+log = logging.getLogger(__name__)
+
+
+class _Steps:
+    """Logs the elapsed time of each training step."""
+
+    def __init__(self) -> None:
+        self.last = time.time()
+
+    def done(self, step: str) -> None:
+        now = time.time()
+        log.info("train_bundle: %s took %.2f s", step, now - self.last)
+        self.last = now
+
+
 @dataclass
 class TopicBundle:
     """A loaded bundle; ``names`` lists the topic names by topic code."""
@@ -118,10 +135,12 @@ def train_bundle(
 
     Returns the bundle and its ``(code, name)`` table.
     """
+    steps = _Steps()
     n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = list(key_cols)
     quarantine = corpus.where(label_value("tag").isNull())
     quarantine.write.mode("overwrite").parquet(f"{path}/quarantine")
+    steps.done("quarantine")
 
     tokenizer = tokenizer_stage("text")
     hashing = hashing_stage(width)
@@ -129,6 +148,7 @@ def train_bundle(
     try:
         idf_model = fit_idf(tf)
         feats = idf_model.transform(tf)
+        steps.done("term counts and idf")
         lda_model = topics.lda_estimator(
             k=k,
             max_iter=max_iter,
@@ -137,18 +157,22 @@ def train_bundle(
             learning_decay=learning_decay,
             seed=seed,
         ).fit(feats)
+        steps.done("topic model fit")
         pipeline = PipelineModel(stages=[tokenizer, hashing, idf_model, lda_model])
         pipeline.write().overwrite().save(f"{path}/pipeline")
+        steps.done("pipeline save")
 
         dists = lda_model.transform(feats).select("label", topics.dist_array("dist_vec").alias("dist"))
         means = labeling.label_topic_means(dists)
         names = labeling.name_topics(labeling.best_label_per_topic(means), tag_names)
         names.coalesce(1).write.mode("overwrite").parquet(f"{path}/topic_names")
+        steps.done("topic names")
 
         log_likelihood = float(lda_model.logLikelihood(feats))
         log_perplexity = -log_likelihood / total_weight(feats)
         n_train = int(idf_model.numDocs)
         names_by_code = labeling.names_list(names)
+        steps.done("evaluation")
     finally:
         tf.unpersist()
 
@@ -165,6 +189,7 @@ def train_bundle(
         "key_cols": ",".join(keys),
     }
     spark.createDataFrame([meta]).coalesce(1).write.mode("overwrite").json(f"{path}/meta")
+    steps.done("lexicon and metadata")
     names_by_code = (names_by_code + [None] * k)[:k]
     bundle = TopicBundle(path=path, pipeline=pipeline, names=names_by_code, width=int(width), meta=meta)
     return bundle, spark.read.parquet(f"{path}/topic_names")
