@@ -263,6 +263,21 @@ def segment_index_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmented_requests(spark, data_dir, index_mode=True)
 
 
+def segment_reference_compatible(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``req_id, words``: frequency-based segmentation for search indexing.
+
+    Each Han run is split along its most probable path through the
+    dictionary (word scores ln(freq / total)), the way frequency-based
+    Chinese segmenters do, and, as in index mode, longer words are preceded
+    by the dictionary words of two and three characters inside them.
+    Statistical guessing of words missing from the dictionary is not part of
+    it: such characters stay single.
+    """
+    reqs = read_table(spark, data_dir, "news_requests")
+    lex = read_table(spark, data_dir, "lexicon_words")
+    return seg.segment(reqs, lex, key="req_id", text_col="content", index_mode=True, method="probable")
+
+
 def _request_texts(spark: SparkSession, data_dir: str, bundle: TopicBundle) -> DataFrame:
     """Requests with ``text``: their words joined by single spaces, segmented with the bundle's lexicon."""
     reqs = read_table(spark, data_dir, "news_requests").select("req_id", "id", "content")
