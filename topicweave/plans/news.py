@@ -241,6 +241,59 @@ def tag_corpus_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _strongest_topics(spark: SparkSession, data_dir: str, extra: tuple = ()) -> tuple:
+    """Distinct documents with the code of their strongest topic (null for documents without tokens)."""
+    bundle = ensure_bundle(spark, data_dir)
+    scored = bundle.infer(read_corpus(spark, data_dir).select(*DOC_KEY, *extra, "text"))
+    first = labeling.top_k("dist", 1)[0].getField("topic")
+    top = scored.select(*DOC_KEY, *extra, F.when(~labeling.is_all_zero("dist"), first).alias("code"))
+    return bundle, distinct_documents(top)
+
+
+def _with_names(df: DataFrame, names_by_code: list) -> DataFrame:
+    return df.withColumn("name", F.get(labeling.names_lookup(names_by_code), F.col("code")))
+
+
+def topic_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``month, code, name, n, share``: how the topic mix of published news moves month by month.
+
+    Every distinct document with a publishing time and at least one token
+    counts once, under its strongest topic; ``share`` is its topic's part of
+    that month's documents. The per-month totals come from the same grouped
+    counts (a window over at most months x topics rows), not a second pass.
+    """
+    from pyspark.sql import Window
+
+    bundle, top = _strongest_topics(spark, data_dir, ("published_at",))
+    counted = (
+        top.where(F.col("published_at").isNotNull() & F.col("code").isNotNull())
+        .groupBy(F.date_trunc("month", "published_at").cast("timestamp_ntz").alias("month"), "code")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("month"))
+    return _with_names(counted, bundle.names).select(
+        "month", F.col("code").cast("int"), "name", "n", share.alias("share")
+    )
+
+
+def source_topic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``source, code, name, n, share``: what each source site writes about.
+
+    Every distinct document with at least one token counts once, under its
+    strongest topic; ``share`` is that topic's part of the site's documents.
+    Counts are aggregated per task before the shuffle, so a site holding a
+    large part of the corpus costs one row per task and topic.
+    """
+    from pyspark.sql import Window
+
+    bundle, top = _strongest_topics(spark, data_dir, ("source",))
+    counted = top.where(F.col("code").isNotNull()).groupBy("source", "code").agg(F.count(F.lit(1)).alias("n"))
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("source"))
+    return _with_names(counted, bundle.names).select(
+        "source", F.col("code").cast("int"), "name", "n", share.alias("share")
+    )
+
+
 # ---------------------------------------------------------------- requests
 
 
