@@ -39,6 +39,10 @@ CASES = [
     ("hashing_tf", news.hashing_tf, news.DOCUMENT_BUCKET_COUNTS_SQL),
     ("idf_fit", news.idf_fit, news.BUCKET_IDF_SQL),
     ("tfidf", news.tfidf, news.DOCUMENT_TFIDF_SQL),
+    ("segment_corpus", news.segment_corpus, news.LONGEST_MATCH_WORDS_SQL),
+    ("segment_index_mode", news.segment_index_mode, news.INDEX_MODE_WORDS_SQL),
+    ("idf_save_load", news.idf_save_load, news.IDF_RELOADED_TFIDF_SQL),
+    ("featurize_texts", news.featurize_texts, news.FEATURIZED_REQUESTS_SQL),
 ]
 
 

@@ -450,3 +450,95 @@ tf AS (
 SELECT doc_id, crawled_at, tf.bucket, tf, tf * idf.idf AS tfidf
 FROM tf JOIN idf ON tf.bucket = idf.bucket
 """
+
+_FULLWIDTH_FROM = "".join(chr(c) for c in range(0xFF10, 0xFF1A)) + "".join(chr(c) for c in range(0xFF21, 0xFF3B)) + "".join(
+    chr(c) for c in range(0xFF41, 0xFF5B)
+)
+_FULLWIDTH_TO = "0123456789" + "abcdefghijklmnopqrstuvwxyz" * 2
+
+# Forward longest matching written as a recursive walk over each Han run:
+# at every stop take the longest lexicon word starting there, else one
+# character; ASCII letter-digit runs are whole words.
+_LONGEST_MATCH_WALK = f"""
+WITH RECURSIVE
+lex AS (SELECT DISTINCT word FROM lexicon_words WHERE length(word) >= 2),
+req AS (
+  SELECT req_id,
+         regexp_extract_all(translate(lower(coalesce(content, '')), '{_FULLWIDTH_FROM}', '{_FULLWIDTH_TO}'),
+                            '[一-鿿]+|[a-z0-9]+') AS runs
+  FROM news_requests
+),
+runs AS (
+  SELECT req_id, r, runs[r] AS run
+  FROM req, LATERAL (SELECT unnest(generate_series(1, len(runs))) AS r) g
+),
+han AS (SELECT * FROM runs WHERE regexp_matches(run, '^[一-鿿]')),
+cand AS (
+  SELECT h.req_id, h.r, ps.p, ls.l
+  FROM han h,
+       LATERAL (SELECT unnest(generate_series(1, length(h.run))) AS p) ps,
+       LATERAL (SELECT unnest(generate_series(2, (SELECT max(length(word)) FROM lex))) AS l) ls
+  WHERE ps.p + ls.l - 1 <= length(h.run) AND substr(h.run, ps.p, ls.l) IN (SELECT word FROM lex)
+),
+best AS (SELECT req_id, r, p, max(l) AS l FROM cand GROUP BY req_id, r, p),
+walk(req_id, r, p, l, n) AS (
+  SELECT h.req_id, h.r, 1, coalesce(b.l, 1), length(h.run)
+  FROM han h LEFT JOIN best b ON b.req_id = h.req_id AND b.r = h.r AND b.p = 1
+  UNION ALL
+  SELECT w.req_id, w.r, w.p + w.l, coalesce(b.l, 1), w.n
+  FROM walk w LEFT JOIN best b ON b.req_id = w.req_id AND b.r = w.r AND b.p = w.p + w.l
+  WHERE w.p + w.l <= w.n
+),
+words AS (
+  SELECT w.req_id, w.r, w.p, substr(h.run, w.p, w.l) AS word FROM walk w JOIN han h USING (req_id, r)
+  UNION ALL
+  SELECT req_id, r, 1, run FROM runs WHERE NOT regexp_matches(run, '^[一-鿿]')
+)
+"""
+
+LONGEST_MATCH_WORDS_SQL = _LONGEST_MATCH_WALK + """
+SELECT q.req_id, coalesce(list(w.word ORDER BY w.r, w.p) FILTER (WHERE w.word IS NOT NULL), []) AS words
+FROM news_requests q LEFT JOIN words w ON w.req_id = q.req_id
+GROUP BY q.req_id
+"""
+
+# Index mode: before each longest-match word longer than two (three)
+# characters come its two- (three-) character substrings that are lexicon
+# words, left to right.
+INDEX_MODE_WORDS_SQL = _LONGEST_MATCH_WALK + """,
+parts AS (
+  SELECT req_id, r, p, 2 AS phase, 0 AS j, word FROM words
+  UNION ALL
+  SELECT w.req_id, w.r, w.p, k.k - 2 AS phase, g.j, substr(w.word, g.j, k.k) AS word
+  FROM words w,
+       (SELECT unnest([2, 3]) AS k) k,
+       LATERAL (SELECT unnest(generate_series(1, length(w.word) - k.k + 1)) AS j) g
+  WHERE length(w.word) > k.k AND substr(w.word, g.j, k.k) IN (SELECT word FROM lex)
+)
+SELECT q.req_id,
+       coalesce(list(w.word ORDER BY w.r, w.p, w.phase, w.j) FILTER (WHERE w.word IS NOT NULL), []) AS words
+FROM news_requests q LEFT JOIN parts w ON w.req_id = q.req_id
+GROUP BY q.req_id
+"""
+
+IDF_RELOADED_TFIDF_SQL = f"SELECT doc_id, crawled_at, bucket, tfidf FROM ({DOCUMENT_TFIDF_SQL}) t"
+
+# Request words as in LONGEST_MATCH_WORDS_SQL, hashed into buckets, weighted
+# with idf fitted over the training rows (rows whose trimmed tag is a number).
+FEATURIZED_REQUESTS_SQL = _LONGEST_MATCH_WALK + f""",
+rw AS (SELECT req_id, word AS w FROM words),
+trn AS (
+  SELECT row_number() OVER () AS rid,
+         list_filter(regexp_split_to_array(lower(coalesce(text, '')), '[ \\t\\n\\x0B\\f\\r]+'), lambda t: t <> '') AS tokens
+  FROM news_docs
+  WHERE regexp_full_match(regexp_replace(tag, '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g'),
+                          '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+),
+tt AS (SELECT rid, unnest(tokens) AS w FROM trn),
+vocab AS (SELECT w FROM rw UNION SELECT w FROM tt),
+{_WORD_BUCKETS},
+dfs AS (SELECT bucket, count(DISTINCT rid) AS df FROM tt JOIN buckets USING (w) GROUP BY bucket),
+tf AS (SELECT req_id, bucket, count(*)::DOUBLE AS tf FROM rw JOIN buckets USING (w) GROUP BY req_id, bucket)
+SELECT req_id, tf.bucket, tf, tf * ln(((SELECT count(*) FROM trn) + 1.0) / (coalesce(dfs.df, 0) + 1.0)) AS tfidf
+FROM tf LEFT JOIN dfs ON dfs.bucket = tf.bucket
+"""
