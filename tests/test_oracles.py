@@ -31,6 +31,7 @@ CASES = [
     ("flatten_object_ids", documents.flatten_object_ids, documents.OBJECT_ID_KEYS_SQL),
     ("join_strings", documents.join_strings, documents.JOINED_TAGS_SQL),
     ("collection_scan", documents.collection_scan, documents.COLLECTION_SQL),
+    ("encode_documents", documents.encode_documents, documents.ENCODED_DOCUMENTS_SQL),
     ("collection_append", documents.collection_append, documents.DOUBLED_COLLECTION_SQL),
     ("assign_ids", uploads.assign_ids, uploads.BATCH_TEXT_IDS_SQL),
     ("vector_to_array", points.vector_to_array, points.DENSE_VALUES_SQL),

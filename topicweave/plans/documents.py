@@ -189,3 +189,14 @@ SELECT _id.oid AS oid, name, age, tag, score FROM article_docs
 UNION ALL
 SELECT _id.oid AS oid, name, age, tag, score FROM article_docs
 """
+
+ENCODED_DOCUMENTS_SQL = """
+SELECT _id.oid AS oid,
+       '{' || array_to_string(list_filter([
+           CASE WHEN name IS NOT NULL THEN '"name":' || to_json(name) END,
+           CASE WHEN age IS NOT NULL THEN '"age":' || to_json(age) END,
+           CASE WHEN tag IS NOT NULL THEN '"tag":' || to_json(tag) END,
+           CASE WHEN score IS NOT NULL THEN '"score":' || to_json(score) END
+       ], lambda x: x IS NOT NULL), ',') || '}' AS json
+FROM article_docs
+"""
