@@ -121,3 +121,13 @@ def test_likelihood_recomputed_from_tables_matches_training(planted):
 
     lp = -ll / total_weight(feats)
     assert math.isclose(lp, bundle.meta["log_perplexity"], rel_tol=1e-9)
+
+
+def test_names_recomputed_from_saved_bundle_agree(planted, spark):
+    bundle, names, docs = planted
+    again = load_bundle(spark, bundle.path)
+    train = docs.where(~F.col("held_out")).where("tag RLIKE '^[0-9]+$'").withColumn("label", F.col("tag").cast("int"))
+    dists = again.infer(train).select("label", "dist")
+    tags = spark.createDataFrame([(1, "sports"), (2, "finance"), (3, "travel")], "_id int, name string")
+    recomputed = labeling.name_topics(labeling.best_label_per_topic(labeling.label_topic_means(dists)), tags)
+    assert sorted(map(tuple, recomputed.collect())) == sorted(map(tuple, names.collect()))
