@@ -129,3 +129,9 @@ def test_csv_round_trip_keeps_awkward_text(spark, schema):
     back = files.read_csv(spark, out, schema)
     got = {int(r["id"]): r["text"] for r in back.collect()}
     assert got == dict(enumerate(texts))
+
+
+def test_tokens_keeping_empty_pieces(spark):
+    df = one_col(spark, [" A  b ", "", "  ", "a\tb\nc", "a　b", None])
+    got = [r[0] for r in df.select(tokens("v", keep_empty=True)).collect()]
+    assert got == [["", "a", "", "b"], [""], [], ["a", "b", "c"], ["a　b"], []]

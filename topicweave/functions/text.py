@@ -32,10 +32,23 @@ TOKENS_SQL = (
 )
 
 
-def tokens(text: Column | str) -> Column:
-    """Lower-cased tokens split at runs of ASCII white space; empty pieces dropped, null gives []."""
+def tokens(text: Column | str, keep_empty: bool = False) -> Column:
+    """Lower-cased tokens split at runs of ASCII white space; empty pieces dropped, null gives [].
+
+    With ``keep_empty`` the text is split at every single white-space
+    character instead, keeping leading and inner empty tokens but dropping
+    trailing ones (the classic Java ``split`` rule, under which "" gives [""]).
+    """
     c = F.col(text) if isinstance(text, str) else text
-    return F.filter(F.split(F.lower(F.coalesce(c, F.lit(""))), ASCII_SPACE_RUN), lambda t: t != "")
+    lowered = F.lower(F.coalesce(c, F.lit("")))
+    if not keep_empty:
+        return F.filter(F.split(lowered, ASCII_SPACE_RUN), lambda t: t != "")
+    parts = F.split(lowered, "[ \\t\\n\\x0B\\f\\r]")
+    last = F.aggregate(
+        F.transform(parts, lambda t, i: F.when(t != "", i + 1).otherwise(F.lit(0))), F.lit(0), lambda a, x: F.greatest(a, x)
+    )
+    kept = F.when(last > 0, F.slice(parts, 1, last)).otherwise(F.array().cast("array<string>"))
+    return F.when(c.isNull(), F.array().cast("array<string>")).when(lowered == "", F.array(F.lit(""))).otherwise(kept)
 
 
 def lines(text: Column | str) -> Column:
