@@ -331,11 +331,56 @@ def segment_reference_compatible(spark: SparkSession, data_dir: str) -> DataFram
     return seg.segment(reqs, lex, key="req_id", text_col="content", index_mode=True, method="probable")
 
 
+def bundle_texts(
+    spark: SparkSession,
+    bundle: TopicBundle,
+    texts: DataFrame,
+    key: str = "req_id",
+    text_col: str = "content",
+    carry: tuple = ("id",),
+    segmented: bool = False,
+) -> DataFrame:
+    """``key, *carry, text``: texts ready for the bundle's tokenizer.
+
+    Unspaced texts are segmented with the bundle's own lexicon and their
+    words joined by single spaces; already segmented texts pass through.
+    """
+    if segmented:
+        return texts.select(key, *carry, F.col(text_col).alias("text"))
+    words = seg.segment(texts, bundle.lexicon(spark), key=key, text_col=text_col, carry=tuple(carry))
+    return words.select(key, *carry, F.array_join("words", " ").alias("text"))
+
+
+def classify(
+    spark: SparkSession,
+    bundle: TopicBundle,
+    texts: DataFrame,
+    key: str = "req_id",
+    text_col: str = "content",
+    carry: tuple = ("id",),
+    k: int = 2,
+    segmented: bool = False,
+) -> DataFrame:
+    """``key, *carry, rank, code, name, weight``: each text's ``k`` strongest named topics by weight.
+
+    Texts whose distribution is all zeros (no words) and topics without a
+    name give no rows. One plan, whatever the number of texts.
+    """
+    scored = bundle.infer(bundle_texts(spark, bundle, texts, key, text_col, carry, segmented))
+    ranked = labeling.top_k_rows(scored, [key, *carry], "dist", k)
+    lookup = labeling.names_lookup(bundle.names)
+    return (
+        ranked.select(
+            key, *carry, "rank", F.col("topic").alias("code"), F.get(lookup, F.col("topic")).alias("name"), "weight"
+        )
+        .where(F.col("name").isNotNull())
+    )
+
+
 def _request_texts(spark: SparkSession, data_dir: str, bundle: TopicBundle) -> DataFrame:
     """Requests with ``text``: their words joined by single spaces, segmented with the bundle's lexicon."""
     reqs = read_table(spark, data_dir, "news_requests").select("req_id", "id", "content")
-    words = seg.segment(reqs, bundle.lexicon(spark), key="req_id", text_col="content", carry=("id",))
-    return words.select("req_id", "id", F.array_join("words", " ").alias("text"))
+    return bundle_texts(spark, bundle, reqs)
 
 
 def featurize_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,13 +399,8 @@ def join_request_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_texts(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     """``req_id, id, rank, code, name, weight``: each request's two strongest named topics, by weight."""
     bundle = ensure_bundle(spark, data_dir)
-    scored = bundle.infer(_request_texts(spark, data_dir, bundle))
-    ranked = labeling.top_k_rows(scored, ["req_id", "id"], "dist", k)
-    lookup = labeling.names_lookup(bundle.names)
-    return (
-        ranked.select("req_id", "id", "rank", F.col("topic").alias("code"), F.get(lookup, F.col("topic")).alias("name"), "weight")
-        .where(F.col("name").isNotNull())
-    )
+    reqs = read_table(spark, data_dir, "news_requests").select("req_id", "id", "content")
+    return classify(spark, bundle, reqs, k=k)
 
 
 # ---------------------------------------------------------------- reference SQL
