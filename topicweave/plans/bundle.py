@@ -172,6 +172,12 @@ def train_bundle(
         log_perplexity = -log_likelihood / total_weight(feats)
         n_train = int(idf_model.numDocs)
         names_by_code = labeling.names_list(names)
+        log.info(
+            "train_bundle: %d training rows, log likelihood %.6g, log perplexity %.6g",
+            n_train,
+            log_likelihood,
+            log_perplexity,
+        )
         steps.done("evaluation")
     finally:
         tf.unpersist()

@@ -7,6 +7,8 @@ folder of the tables and returns a DataFrame.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +20,7 @@ from topicweave.session import output_dir, read_table
 from topicweave.sources import files
 
 DOC_KEY = ["doc_id", "crawled_at"]
+log = logging.getLogger(__name__)
 
 
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +47,9 @@ def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def cast_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, crawled_at, tag, label, code``: text labels read as numbers (null when not a number)."""
     docs = corpus(spark, data_dir).dropDuplicates(DOC_KEY)
-    return docs.select(*DOC_KEY, "tag", label_value("tag").alias("label"), label_code("tag").alias("code"))
+    out = docs.select(*DOC_KEY, "tag", label_value("tag").alias("label"), label_code("tag").alias("code"))
+    log.info("cast_labels: %d documents have a tag that is not a number", count_non_numeric_labels(out))
+    return out
 
 
 def count_non_numeric_labels(df: DataFrame) -> int:

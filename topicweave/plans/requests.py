@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+log = logging.getLogger(__name__)
+
 REQUEST_SCHEMA = T.StructType(
     [
         T.StructField("id", T.StringType(), False),
@@ -26,4 +30,6 @@ def request_table(spark: SparkSession, records) -> tuple[DataFrame, int]:
             rejected += 1
         else:
             accepted.append((rid, rid, text))
+    if rejected:
+        log.info("request_table: rejected %d records with a null id or text", rejected)
     return spark.createDataFrame(accepted, REQUEST_SCHEMA), rejected
