@@ -33,10 +33,13 @@ def distinct_documents(df: DataFrame) -> DataFrame:
     """One row per (doc_id, crawled_at) of a per-row result.
 
     Rows with equal keys are copies, so their results are equal too. Scoring
-    every row and then dropping repeated keys shuffles only the small results
+    every row and then dropping repeated rows shuffles only the small results
     instead of the texts; copies are few, so the repeated work is small.
+    Whole rows are compared (they are equal exactly when their keys are),
+    which lets Spark use hash aggregation with a map-side pass instead of a
+    sort-based ``first()`` over array and vector columns.
     """
-    return df.dropDuplicates(DOC_KEY)
+    return df.distinct()
 
 
 # ---------------------------------------------------------------- bundle
