@@ -46,7 +46,9 @@ def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, crawled_at, tag, label, code``: text labels read as numbers (null when not a number)."""
-    docs = corpus(spark, data_dir).dropDuplicates(DOC_KEY)
+    # Rows with equal keys are copies, so the narrow (key, tag) rows are
+    # de-duplicated whole, by hash aggregation.
+    docs = corpus(spark, data_dir).select(*DOC_KEY, "tag").distinct()
     out = docs.select(*DOC_KEY, "tag", label_value("tag").alias("label"), label_code("tag").alias("code"))
     log.info("cast_labels: %d documents have a tag that is not a number", count_non_numeric_labels(out))
     return out

@@ -24,11 +24,6 @@ def read_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "news_docs"))
 
 
-def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct news documents: one row per (doc_id, crawled_at); such rows are copies."""
-    return read_table(spark, data_dir, "news_docs").dropDuplicates(DOC_KEY)
-
-
 def distinct_documents(df: DataFrame) -> DataFrame:
     """One row per (doc_id, crawled_at) of a per-row result.
 
@@ -79,8 +74,8 @@ def ensure_bundle(spark: SparkSession, data_dir: str) -> TopicBundle:
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, crawled_at, tokens``: lower-cased tokens split at ASCII white-space runs."""
-    docs = documents(spark, data_dir)
-    return features.tokenizer_stage("text").transform(docs).select(*DOC_KEY, "tokens")
+    docs = read_corpus(spark, data_dir).select(*DOC_KEY, "text")
+    return distinct_documents(features.tokenizer_stage("text").transform(docs).select(*DOC_KEY, "tokens"))
 
 
 def hashing_tf(spark: SparkSession, data_dir: str, width: int = features.DEFAULT_WIDTH) -> DataFrame:
