@@ -1,0 +1 @@
+"""Column expressions: tokens, lines, words, label codes, JSON documents, vectors."""

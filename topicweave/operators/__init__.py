@@ -1,0 +1 @@
+"""DataFrame operators: features, segmentation, topic models, labeling, counting, ranking."""

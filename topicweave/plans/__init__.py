@@ -1,0 +1 @@
+"""Jobs over the tables, each taking a SparkSession and the folder holding them."""

@@ -1,0 +1 @@
+"""Readers and writers: CSV, text, JSON lines, LIBSVM and document collections."""
