@@ -180,7 +180,7 @@ def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_csv(spark, _corpus_csv(spark, data_dir), CORPUS_CSV_SCHEMA)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements over the tables (registered as views under their names)
 # that state what the queries above return; the tests compare both.
 

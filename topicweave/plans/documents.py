@@ -155,7 +155,7 @@ def flat_json_documents(df: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements over the tables (registered as views under their names)
 # that state what the queries above return; the tests compare both.
 

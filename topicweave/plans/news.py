@@ -314,7 +314,7 @@ def segment_index_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmented_requests(spark, data_dir, index_mode=True)
 
 
-def segment_reference_compatible(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """``req_id, words``: frequency-based segmentation for search indexing.
 
     Each Han run is split along its most probable path through the
@@ -401,7 +401,7 @@ def classify_texts(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     return classify(spark, bundle, reqs, k=k)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements over the tables (registered as views under their names)
 # that state what the feature queries return; the tests compare both.
 

@@ -115,7 +115,7 @@ def libsvm_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_lines(spark, out).select(F.col("value").alias("line"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statements over ``sparse_points`` that state what the queries return.
 
 _VALID_POINTS = """

@@ -63,7 +63,7 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 # DuckDB statement that states what assign_ids returns.
 
 BATCH_TEXT_IDS_SQL = """
