@@ -41,10 +41,18 @@ def fit_idf(tf_df: DataFrame, tf_col: str = "tf", out_col: str = "tfidf") -> IDF
 
 def idf_table(spark: SparkSession, model: IDFModel) -> DataFrame:
     """One row per bucket: ``bucket``, ``df`` and ``idf`` of a fitted model (width-sized)."""
-    idf = model.idf.toArray().tolist()
-    dfs = list(model.docFreq)
-    rows = [(i, int(dfs[i]), float(idf[i])) for i in range(len(idf))]
-    return spark.createDataFrame(rows, "bucket int, df bigint, idf double")
+    import numpy as np
+    import pandas as pd
+
+    idf = model.idf.toArray().astype(np.float64)
+    frame = pd.DataFrame(
+        {
+            "bucket": np.arange(len(idf), dtype=np.int32),
+            "df": np.asarray(list(model.docFreq), dtype=np.int64),
+            "idf": idf,
+        }
+    )
+    return spark.createDataFrame(frame, "bucket int, df bigint, idf double")
 
 
 def long_form(df: DataFrame, keys: list[str], tf_col: str = "tf", tfidf_col: str | None = None) -> DataFrame:

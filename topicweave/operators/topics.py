@@ -54,10 +54,19 @@ def topic_term_weights(spark: SparkSession, model: LocalLDAModel) -> DataFrame:
     The matrix has k x width cells and is already held by the driver as part
     of the model.
     """
-    m = model.topicsMatrix()
-    values = m.toArray()  # width x k
-    rows = [(int(t), int(b), float(values[b, t])) for t in range(m.numCols) for b in range(m.numRows)]
-    return spark.createDataFrame(rows, "topic int, bucket int, weight double")
+    import numpy as np
+    import pandas as pd
+
+    values = model.topicsMatrix().toArray()  # width x k
+    width, k = values.shape
+    frame = pd.DataFrame(
+        {
+            "topic": np.repeat(np.arange(k, dtype=np.int32), width),
+            "bucket": np.tile(np.arange(width, dtype=np.int32), k),
+            "weight": values.T.reshape(-1).astype(np.float64),
+        }
+    )
+    return spark.createDataFrame(frame, "topic int, bucket int, weight double")
 
 
 def describe_topics(model: LocalLDAModel, n_terms: int = 5) -> DataFrame:
