@@ -202,11 +202,15 @@ def train_bundle(
 
 
 def total_weight(feats: DataFrame, col: str = "tfidf") -> float:
-    """Sum of all feature values of a corpus (the denominator of log perplexity)."""
-    from topicweave.functions.vectors import vector_parts
+    """Sum of all feature values of a corpus (the denominator of log perplexity).
 
-    values = vector_parts(col).getField("values")
-    return float(feats.select(F.aggregate(values, F.lit(0.0), lambda a, x: a + x).alias("w")).agg(F.sum("w")).first()[0] or 0.0)
+    Spark ML's vector summarizer adds the vectors bucket by bucket inside the
+    JVM (partial sums per task, then merged); the bucket sums are added up.
+    """
+    from pyspark.ml.stat import Summarizer
+
+    row = feats.select(Summarizer.sum(F.col(col)).alias("s")).first()
+    return float(row["s"].toArray().sum()) if row and row["s"] is not None else 0.0
 
 
 def load_bundle(spark: SparkSession, path: str) -> TopicBundle:
