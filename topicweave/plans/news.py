@@ -229,6 +229,37 @@ def topic_name_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("n", "n_match", (F.col("n_match") / F.col("n")).alias("accuracy"))
 
 
+def held_out_topic_accuracy(spark: SparkSession, data_dir: str, held_out_fraction: float = 0.3) -> DataFrame:
+    """One row ``n, n_match, accuracy`` measured on documents the topic model never saw.
+
+    The corpus is split by a hash of ``doc_id`` (all crawls of an item fall on
+    the same side, as in :func:`topicweave.plans.corpus.sample_rows_keyed`);
+    a bundle is trained on the rest and the held-out labeled documents are
+    scored like :func:`topic_name_accuracy`.
+    """
+    from topicweave.plans.corpus import keyed_sample_threshold
+
+    corpus = read_corpus(spark, data_dir)
+    h = F.conv(F.substring(F.md5(F.col("doc_id").cast("string")), 1, 8), 16, 10).cast("bigint")
+    held = h < F.lit(keyed_sample_threshold(held_out_fraction))
+    bundle, _ = train_bundle(
+        spark,
+        corpus.where(~held),
+        read_table(spark, data_dir, "tag_names"),
+        output_dir(spark, data_dir, "held_out_bundle"),
+        lexicon=read_table(spark, data_dir, "lexicon_words"),
+    )
+    tags = read_table(spark, data_dir, "tag_names").select(F.col("_id").cast("int").alias("label"), F.col("name").alias("label_name"))
+    docs = training_rows(corpus.where(held)).select(*DOC_KEY, "label", "text")
+    scored = distinct_documents(bundle.infer(docs).select(*DOC_KEY, "label", "dist"))
+    first = F.get(labeling.names_lookup(bundle.names), labeling.top_k("dist", 1)[0].getField("topic"))
+    labeled = scored.join(broadcast_if_small(tags), "label", "inner")
+    evaluated = labeled.where(~labeling.is_all_zero("dist")).select((first == F.col("label_name")).alias("hit"))
+    return evaluated.agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.coalesce("hit", F.lit(False))).alias("n_match")
+    ).select("n", "n_match", (F.col("n_match") / F.col("n")).alias("accuracy"))
+
+
 def tag_corpus_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, crawled_at, names``: each distinct document's two strongest topic names, stored as a table."""
     bundle = ensure_bundle(spark, data_dir)
