@@ -13,6 +13,7 @@ CASES = [
     ("filter_equals", corpus.filter_equals, corpus.LABEL_THREE_ROWS_SQL),
     ("filter_any_of", corpus.filter_any_of, corpus.LABEL_ONE_OR_TWO_ROWS_SQL),
     ("union_corpus", corpus.union_corpus, corpus.CORPUS_WITH_REQUESTS_SQL),
+    ("latest_crawls", corpus.latest_crawls, corpus.LATEST_CRAWLS_SQL),
     ("sample_rows_keyed", corpus.sample_rows_keyed, corpus.KEYED_SAMPLE_SQL),
     ("sql_over_views", corpus.sql_over_views, corpus.ROWS_PER_LABEL_NAME_ORACLE_SQL),
     ("split_words", corpus.split_words, corpus.CORPUS_WORDS_SQL),

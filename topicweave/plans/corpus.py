@@ -129,6 +129,20 @@ def sql_over_views(spark: SparkSession, data_dir: str, min_n: int = 1) -> DataFr
     return spark.sql(ROWS_PER_LABEL_NAME_SQL, args={"min_n": min_n})
 
 
+def latest_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest crawl of every news item: one row per ``doc_id`` (its greatest ``crawled_at``).
+
+    The newest crawl time per item comes from a hash aggregate with partial
+    aggregation (a re-crawled item costs one row per task); the rows carrying
+    it are picked with a join on ``(doc_id, crawled_at)``, whose large side
+    AQE splits if one item is very frequent, and their copies are dropped by
+    hashing whole rows.
+    """
+    docs = corpus(spark, data_dir).select("doc_id", "crawled_at", "tag", "text", "title", "source", "published_at")
+    newest = docs.groupBy("doc_id").agg(F.max("crawled_at").alias("crawled_at"))
+    return docs.join(newest, ["doc_id", "crawled_at"], "left_semi").distinct()
+
+
 def split_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, crawled_at, pos, word``: words of every row (lines split at breaks, words at spaces)."""
     return corpus(spark, data_dir).select(*DOC_KEY, F.posexplode(text_words("text")).alias("pos", "word")).select(
@@ -256,6 +270,13 @@ LIMIT 100
 
 WORD_COUNT_LINES_SQL = f"SELECT '(' || word || ',' || n || ')' AS line FROM ({WORD_COUNTS_SQL}) c"
 
+LATEST_CRAWLS_SQL = """
+SELECT DISTINCT d.doc_id, d.crawled_at, d.tag, d.text, d.title, d.source, d.published_at
+FROM news_docs d
+JOIN (SELECT doc_id, max(crawled_at) AS newest FROM news_docs GROUP BY doc_id) l
+  ON d.doc_id = l.doc_id AND d.crawled_at = l.newest
+"""
+
 CORPUS_AS_TEXT_SQL = "SELECT CAST(doc_id AS VARCHAR) AS doc_id, tag, text FROM news_docs"
 
 CORPUS_TYPED_SQL = "SELECT doc_id, tag, text FROM news_docs"
