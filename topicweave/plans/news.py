@@ -215,12 +215,15 @@ def topic_top_words(spark: SparkSession, data_dir: str, n_terms: int = 5) -> Dat
     )
 
 
-def topic_name_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row ``n, n_match, accuracy``: labeled documents whose strongest topic's name is their label's name."""
-    bundle = ensure_bundle(spark, data_dir)
-    tags = read_table(spark, data_dir, "tag_names").select(F.col("_id").cast("int").alias("label"), F.col("name").alias("label_name"))
-    docs = training_rows(read_corpus(spark, data_dir)).select(*DOC_KEY, "label", "text")
-    scored = distinct_documents(bundle.infer(docs).select(*DOC_KEY, "label", "dist"))
+def name_accuracy(bundle: TopicBundle, labeled_docs: DataFrame, tag_names: DataFrame) -> DataFrame:
+    """One row ``n, n_match, accuracy``: documents whose strongest topic's name is their label's name.
+
+    ``labeled_docs`` has the document key, an int ``label`` and ``text``.
+    Documents count when their label has a tag name and their distribution
+    is not all zeros; repeated documents count once.
+    """
+    tags = tag_names.select(F.col("_id").cast("int").alias("label"), F.col("name").alias("label_name"))
+    scored = distinct_documents(bundle.infer(labeled_docs).select(*DOC_KEY, "label", "dist"))
     first = F.get(labeling.names_lookup(bundle.names), labeling.top_k("dist", 1)[0].getField("topic"))
     labeled = scored.join(broadcast_if_small(tags), "label", "inner")
     evaluated = labeled.where(~labeling.is_all_zero("dist")).select((first == F.col("label_name")).alias("hit"))
@@ -229,6 +232,13 @@ def topic_name_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("n", "n_match", (F.col("n_match") / F.col("n")).alias("accuracy"))
 
 
+def topic_name_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row ``n, n_match, accuracy``: labeled documents whose strongest topic's name is their label's name."""
+    bundle = ensure_bundle(spark, data_dir)
+    docs = training_rows(read_corpus(spark, data_dir)).select(*DOC_KEY, "label", "text")
+    return name_accuracy(bundle, docs, read_table(spark, data_dir, "tag_names"))
+
+
 def held_out_topic_accuracy(spark: SparkSession, data_dir: str, held_out_fraction: float = 0.3) -> DataFrame:
     """One row ``n, n_match, accuracy`` measured on documents the topic model never saw.
 
@@ -249,15 +259,8 @@ def held_out_topic_accuracy(spark: SparkSession, data_dir: str, held_out_fractio
         output_dir(spark, data_dir, "held_out_bundle"),
         lexicon=read_table(spark, data_dir, "lexicon_words"),
     )
-    tags = read_table(spark, data_dir, "tag_names").select(F.col("_id").cast("int").alias("label"), F.col("name").alias("label_name"))
     docs = training_rows(corpus.where(held)).select(*DOC_KEY, "label", "text")
-    scored = distinct_documents(bundle.infer(docs).select(*DOC_KEY, "label", "dist"))
-    first = F.get(labeling.names_lookup(bundle.names), labeling.top_k("dist", 1)[0].getField("topic"))
-    labeled = scored.join(broadcast_if_small(tags), "label", "inner")
-    evaluated = labeled.where(~labeling.is_all_zero("dist")).select((first == F.col("label_name")).alias("hit"))
-    return evaluated.agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.coalesce("hit", F.lit(False))).alias("n_match")
-    ).select("n", "n_match", (F.col("n_match") / F.col("n")).alias("accuracy"))
+    return name_accuracy(bundle, docs, read_table(spark, data_dir, "tag_names"))
 
 
 def tag_corpus_topics(spark: SparkSession, data_dir: str) -> DataFrame:
