@@ -38,3 +38,19 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     plan = news.tokenize(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "title" not in scan and "source" not in scan
+
+
+def test_job_count_does_not_grow_with_the_number_of_texts(spark, data_dir):
+    from topicweave.session import read_table
+
+    bundle = news.ensure_bundle(spark, data_dir)
+    reqs = read_table(spark, data_dir, "news_requests").select("req_id", "id", "content")
+    tracker = spark.sparkContext.statusTracker()
+    counts = []
+    for n in (2, 60):
+        group = f"classify-{n}"
+        spark.sparkContext.setJobGroup(group, group)
+        news.classify(spark, bundle, reqs.orderBy("req_id").limit(n)).collect()
+        counts.append(len(tracker.getJobIdsForGroup(group)))
+    spark.sparkContext.setJobGroup("", "")
+    assert counts[0] == counts[1]
