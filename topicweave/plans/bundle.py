@@ -213,10 +213,20 @@ def total_weight(feats: DataFrame, col: str = "tfidf") -> float:
     return float(row["s"].toArray().sum()) if row and row["s"] is not None else 0.0
 
 
+# Bundles already loaded by this application, by path. An entry is reused
+# only while the saved metadata is unchanged, so a retrained bundle is read
+# again.
+_loaded: dict = {}
+
+
 def load_bundle(spark: SparkSession, path: str) -> TopicBundle:
     """Load a saved bundle and check that its parts agree on the hashing width."""
     meta_row = spark.read.json(f"{path}/meta").first()
     meta = meta_row.asDict()
+    key = (spark.sparkContext.applicationId, path)
+    cached = _loaded.get(key)
+    if cached is not None and cached.meta == meta:
+        return cached
     pipeline = PipelineModel.load(f"{path}/pipeline")
     width = int(meta["width"])
     hashing = pipeline.stages[1]
@@ -231,7 +241,9 @@ def load_bundle(spark: SparkSession, path: str) -> TopicBundle:
     names = [None] * k
     for r in rows:
         names[int(r["code"])] = r["name"]
-    return TopicBundle(path=path, pipeline=pipeline, names=names, width=width, meta=meta)
+    bundle = TopicBundle(path=path, pipeline=pipeline, names=names, width=width, meta=meta)
+    _loaded[key] = bundle
+    return bundle
 
 
 def bundle_exists(spark: SparkSession, path: str) -> bool:
