@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicweave.session import cut_lineage
+
 
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """Add the 1-based position of every row in ``order`` (which must be a total order).
@@ -13,10 +15,12 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
     single task. Here the rows are range partitioned and sorted, each row gets
     its position inside its partition from ``monotonically_increasing_id``
     (which holds the partition index in its upper bits), and a small table of
-    per-partition row counts gives every partition its starting offset.
+    per-partition row counts gives every partition its starting offset. The
+    sorted rows are written once before they are counted: two sorts could
+    choose different partition bounds.
     """
     sorted_df = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    sorted_df = sorted_df.withColumn("_part", F.shiftright("_mid", 33))
+    sorted_df = cut_lineage(sorted_df.withColumn("_part", F.shiftright("_mid", 33)))
     starts = sorted_df.groupBy("_part").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     offsets = starts.select(
         "_part",
