@@ -43,8 +43,8 @@ class Settings:
     ``buckets`` is the number of hashed terms, ``features`` of these are kept.
     """
 
-    positives: int = 3_000
-    unlabelled: int = 9_000
+    positives: int = 2_000
+    unlabelled: int = 6_000
     buckets: int = 1 << 18
     features: int = 1_200
     steps: int = 600
@@ -136,19 +136,28 @@ def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -
     if is_toxic.all() or not is_toxic.any():
         return nothing
     found = rows["terms"].combine_chunks()
-    lengths, flat = np.diff(found.offsets.to_numpy()), found.flatten().to_numpy()
-    row = np.repeat(np.arange(len(lengths)), lengths)
+    ends, flat = found.offsets.to_numpy(), found.flatten().to_numpy()
+
+    def parts() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The sample's terms and their rows, a few rows at a time."""
+        for i in range(0, len(is_toxic), 256):
+            j = min(i + 256, len(is_toxic))
+            yield flat[ends[i] : ends[j]], np.repeat(np.arange(i, j), np.diff(ends[i : j + 1]))
+
     # Terms that toxic texts have much oftener than all texts.
-    in_toxic = np.bincount(flat[is_toxic[row]], minlength=settings.buckets) / is_toxic.sum()
-    in_all = np.bincount(flat[~is_toxic[row]], minlength=settings.buckets) / (~is_toxic).sum()
+    in_toxic, in_all = np.zeros(settings.buckets), np.zeros(settings.buckets)
+    for found, row in parts():
+        in_toxic += np.bincount(found[is_toxic[row]], minlength=settings.buckets) / is_toxic.sum()
+        in_all += np.bincount(found[~is_toxic[row]], minlength=settings.buckets) / (~is_toxic).sum()
     gain = in_toxic * np.log((in_toxic + 1e-9) / (in_all + 1e-3))
     kept = np.argsort(-gain, kind="stable")[: settings.features]
     kept = np.sort(kept[gain[kept] > 0])
     at = np.full(settings.buckets, -1)
     at[kept] = np.arange(len(kept))
-    x = np.zeros((len(lengths), len(kept)), np.float32)
-    use = at[flat] >= 0
-    x[row[use], at[flat[use]]] = 1
+    x = np.zeros((len(is_toxic), len(kept)), np.float32)
+    for found, row in parts():
+        use = at[found] >= 0
+        x[row[use], at[found[use]]] = 1
     weights, bias = _fit(x[is_toxic], x[~is_toxic], toxic / n, settings)
     return Model(settings.buckets, kept, weights, bias)
 
