@@ -8,8 +8,6 @@ share a kept hash, while about two in ``window + 1`` hashes are kept.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -46,10 +44,9 @@ def winnowed(text: str | Column = "text", gram: int = 12, window: int = 40) -> C
     """A text's fingerprint as a struct of two arrays, ``hashes`` and ``positions``. Null counts as empty."""
 
     @pandas_udf("struct<hashes: array<long>, positions: array<long>>")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            found = [prints(t.encode("utf-8") if t else b"", gram, window) for t in texts]
-            yield pd.DataFrame({"hashes": [h for h, _ in found], "positions": [p for _, p in found]})
+    def run(texts: pd.Series) -> pd.DataFrame:
+        found = [prints(t.encode("utf-8") if t else b"", gram, window) for t in texts]
+        return pd.DataFrame({"hashes": [h for h, _ in found], "positions": [p for _, p in found]})
 
     return run(text)
 
