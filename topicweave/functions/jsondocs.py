@@ -26,8 +26,16 @@ _OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
 
 
 def is_json_object(line: Column) -> Column:
-    """True when the trimmed line parses as a JSON object."""
-    return F.json_object_keys(trim_ascii(line)).isNotNull()
+    """True when the trimmed line is a single JSON object, with nothing after it.
+
+    Spark's JSON functions stop at the end of the first value. So the line must
+    also be the only element when put in an array, and the only field's value
+    when put in an object.
+    """
+    c = trim_ascii(line)
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    closed = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), c, F.lit("}")))) == 1
+    return F.coalesce(F.json_object_keys(c).isNotNull() & alone & closed, F.lit(False))
 
 
 def parse_document(line: Column) -> Column:

@@ -59,7 +59,7 @@ def lines(text: Column | str) -> Column:
     """
     c = F.col(text) if isinstance(text, str) else text
     parts = F.split(c, LINE_BREAK)
-    return F.when(c.rlike("[\\r\\n]$"), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
+    return F.when(c.rlike("[\\r\\n]\\z"), F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
 
 
 def space_words(line: Column | str) -> Column:
