@@ -20,8 +20,3 @@ def label_value(tag: Column | str) -> Column:
 def label_code(tag: Column | str) -> Column:
     """The numeric tag truncated toward zero as an int; null when not a number or out of range."""
     return label_value(tag).try_cast("int")
-
-
-def is_number(tag: Column | str) -> Column:
-    """True when the trimmed tag is a decimal number."""
-    return label_value(tag).isNotNull()

@@ -1,27 +1,32 @@
 """The topic-classification model bundle: train it, save it, load it, apply it.
 
-A bundle is one folder holding everything scoring needs, saved together so
-the parts cannot drift apart:
+Each training run writes a folder of its own with everything scoring needs, and
+is published only when all of it is there. Readers therefore never see parts of
+two models, and a run that fails leaves the bundle before it in use:
 
 * ``pipeline/``   Spark ML ``PipelineModel``: tokenizer, hashing (its width),
                   fitted idf weights and the LDA model.
-* ``topic_names/`` one ``(code, name)`` row per topic, replaced on retraining.
+* ``topic_names/`` one ``(code, name)`` row per topic.
 * ``lexicon/``    the segmenter dictionary used for unspaced text (optional).
 * ``meta/``       width, topic count, training counts and evaluation figures.
 * ``quarantine/`` training rows whose label is not a number.
+
+``published/`` beside these folders lists the finished runs; the last one counts.
 """
 
 from __future__ import annotations
 
 import logging
 import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LocalLDAModel
 from pyspark.ml.feature import HashingTF, IDFModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from topicweave.functions.labels import label_code, label_value
@@ -123,6 +128,7 @@ def train_bundle(
     seed: int = topics.DEFAULT_SEED,
     num_partitions: int | None = None,
     key_cols: tuple = ("doc_id", "crawled_at"),
+    trained_on: str = "",
 ) -> tuple[TopicBundle, DataFrame]:
     """Fit tokenizer, idf and LDA on the labeled rows of ``corpus`` and name the topics.
 
@@ -133,8 +139,11 @@ def train_bundle(
     shuffle partitions) and sorted within partitions, so the same data and
     settings give the same model however the input files are laid out.
 
-    Returns the bundle and its ``(code, name)`` table.
+    ``trained_on`` names the state of the input, for callers that retrain when
+    it changes. Returns the bundle and its ``(code, name)`` table.
     """
+    root, run = path, uuid.uuid4().hex
+    path = f"{root}/{run}"
     steps = _Steps()
     n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = list(key_cols)
@@ -193,8 +202,12 @@ def train_bundle(
         "has_lexicon": lexicon is not None,
         "num_partitions": int(n_parts),
         "key_cols": ",".join(keys),
+        "run": run,
+        "trained_on": trained_on,
     }
     spark.createDataFrame([meta]).coalesce(1).write.mode("overwrite").json(f"{path}/meta")
+    finished = spark.createDataFrame([(time.time(), run, trained_on)], _PUBLISHED)
+    finished.coalesce(1).write.mode("append").json(f"{root}/published")
     steps.done("lexicon and metadata")
     names_by_code = (names_by_code + [None] * k)[:k]
     bundle = TopicBundle(path=path, pipeline=pipeline, names=names_by_code, width=int(width), meta=meta)
@@ -213,14 +226,20 @@ def total_weight(feats: DataFrame, col: str = "tfidf") -> float:
     return float(row["s"].toArray().sum()) if row and row["s"] is not None else 0.0
 
 
-# Bundles already loaded by this application, by path. An entry is reused
-# only while the saved metadata is unchanged, so a retrained bundle is read
-# again.
+_PUBLISHED = "at double, run string, trained_on string"
+
+# Bundles already loaded by this application, by the folder of their run. An
+# entry is reused only while the saved metadata is unchanged.
 _loaded: dict = {}
 
 
 def load_bundle(spark: SparkSession, path: str) -> TopicBundle:
-    """Load a saved bundle and check that its parts agree on the hashing width."""
+    """Load the bundle last published in ``path``, or the single run in that folder.
+
+    Its parts have to agree on the hashing width.
+    """
+    if last := last_published(spark, path):
+        path = f"{path}/{last['run']}"
     meta_row = spark.read.json(f"{path}/meta").first()
     meta = meta_row.asDict()
     key = (spark.sparkContext.applicationId, path)
@@ -246,9 +265,15 @@ def load_bundle(spark: SparkSession, path: str) -> TopicBundle:
     return bundle
 
 
-def bundle_exists(spark: SparkSession, path: str) -> bool:
+def last_published(spark: SparkSession, path: str) -> Row | None:
+    """The last finished run in a bundle folder (``at``, ``run``, ``trained_on``); None if there is none.
+
+    Only a missing folder means that there is no bundle. Any other fault is
+    raised, so that a storage that fails for a moment causes no retraining.
+    """
     try:
-        spark.read.json(f"{path}/meta").first()
-        return True
-    except Exception:
-        return False
+        return spark.read.schema(_PUBLISHED).json(f"{path}/published").orderBy(F.desc("at")).first()
+    except AnalysisException as fault:
+        if fault.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

@@ -7,8 +7,6 @@ folder of the tables and returns a DataFrame.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +18,6 @@ from topicweave.session import output_dir, read_table
 from topicweave.sources import files
 
 DOC_KEY = ["doc_id", "crawled_at"]
-log = logging.getLogger(__name__)
 
 
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,13 +47,8 @@ def cast_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     # de-duplicated whole, by hash aggregation.
     docs = corpus(spark, data_dir).select(*DOC_KEY, "tag").distinct()
     out = docs.select(*DOC_KEY, "tag", label_value("tag").alias("label"), label_code("tag").alias("code"))
-    log.info("cast_labels: %d documents have a tag that is not a number", count_non_numeric_labels(out))
-    return out
-
-
-def count_non_numeric_labels(df: DataFrame) -> int:
-    """Number of rows of a :func:`cast_labels` result whose tag is not a number."""
-    return df.where(F.col("label").isNull()).count()
+    # Spark reports this count with the result's own run.
+    return out.observe("cast_labels", F.count_if(F.col("label").isNull()).alias("non_numeric"))
 
 
 def filter_equals(spark: SparkSession, data_dir: str, code: float = 3.0) -> DataFrame:

@@ -17,9 +17,15 @@ from topicweave.sources.collection import append_collection, read_collection
 from topicweave.session import fresh_dir
 
 
-def articles(spark: SparkSession, data_dir: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
-    """The article collection (the Parquet export in ``data_dir`` by default)."""
-    return read_collection(spark, fmt, f"{data_dir.rstrip('/')}/article_docs.parquet", options)
+def articles(spark: SparkSession, data_dir: str, source: dict | None = None) -> DataFrame:
+    """The article collection: the Parquet export in ``data_dir``, or another ``source``.
+
+    ``source`` holds the arguments of :func:`read_collection`: ``fmt``, ``path``,
+    ``options`` and ``schema``. Every query over documents takes it.
+    """
+    if source is None:
+        source = {"path": f"{data_dir.rstrip('/')}/article_docs.parquet"}
+    return read_collection(spark, **source)
 
 
 def oid() -> Column:
@@ -42,82 +48,82 @@ def score_order() -> list[Column]:
     return [F.col("first_score").desc_nulls_last(), F.col("oid").asc()]
 
 
-def collection_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def collection_scan(spark: SparkSession, data_dir: str, source: dict | None = None) -> DataFrame:
     """Every document once with its nested fields unchanged."""
-    return articles(spark, data_dir).select("_id", "name", "age", "tag", "score", "updated_at")
+    return articles(spark, data_dir, source).select("_id", "name", "age", "tag", "score", "updated_at")
 
 
-def tag_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_coverage(spark: SparkSession, data_dir: str, source: dict | None = None) -> DataFrame:
     """One row ``n_rows, n_tagged``: all documents and those with at least one tag."""
-    return articles(spark, data_dir).agg(
+    return articles(spark, data_dir, source).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(has_tags()).alias("n_tagged")
     )
 
 
-def sampled_tag_coverage(spark: SparkSession, data_dir: str, fraction: float = 0.3, seed: int | None = None) -> DataFrame:
+def sampled_tag_coverage(spark: SparkSession, data_dir: str, fraction: float = 0.3, seed: int | None = None, source: dict | None = None) -> DataFrame:
     """``n_sampled, n_tagged`` over a Bernoulli sample of the documents (no replacement)."""
-    sample = articles(spark, data_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    sample = articles(spark, data_dir, source).sample(withReplacement=False, fraction=fraction, seed=seed)
     return sample.agg(F.count(F.lit(1)).alias("n_sampled"), F.count_if(has_tags()).alias("n_tagged"))
 
 
-def filter_nonempty_array(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_nonempty_array(spark: SparkSession, data_dir: str, source: dict | None = None) -> DataFrame:
     """``oid, tag`` of the documents with at least one tag."""
-    return articles(spark, data_dir).where(has_tags()).select(oid().alias("oid"), "tag")
+    return articles(spark, data_dir, source).where(has_tags()).select(oid().alias("oid"), "tag")
 
 
-def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return articles(spark, data_dir).select(oid().alias("oid"), "name", first_score().alias("first_score"))
+def _scored(spark: SparkSession, data_dir: str, source: dict | None = None) -> DataFrame:
+    return articles(spark, data_dir, source).select(oid().alias("oid"), "name", first_score().alias("first_score"))
 
 
-def sort_by_array_element(spark: SparkSession, data_dir: str) -> DataFrame:
+def sort_by_array_element(spark: SparkSession, data_dir: str, source: dict | None = None) -> DataFrame:
     """Every document ranked by its first score (highest first, nulls last, then oid)."""
-    return global_rank(_scored(spark, data_dir), score_order()).select("rank", "oid", "name", "first_score")
+    return global_rank(_scored(spark, data_dir, source), score_order()).select("rank", "oid", "name", "first_score")
 
 
-def top_row(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_row(spark: SparkSession, data_dir: str, source: dict | None = None) -> DataFrame:
     """The document with the highest first score (ties to the smaller oid)."""
-    return _scored(spark, data_dir).orderBy(*score_order()).limit(1)
+    return _scored(spark, data_dir, source).orderBy(*score_order()).limit(1)
 
 
-def write_back_best(spark: SparkSession, data_dir: str, fmt: str = "parquet", target: str | None = None) -> DataFrame:
+def write_back_best(spark: SparkSession, data_dir: str, fmt: str = "parquet", target: str | None = None, options: dict | None = None, source: dict | None = None) -> DataFrame:
     """Append the top-scoring document, flattened, to a separate target collection and read it back.
 
     The source collection is only read. The top row is found with a top-1
     sort (no full ordering) and written straight from the executors.
     """
     path = target or fresh_dir(spark, "best_documents")
-    append_collection(top_row(spark, data_dir), fmt, path)
-    return read_collection(spark, fmt, path)
+    append_collection(top_row(spark, data_dir, source), fmt, path, options)
+    return read_collection(spark, fmt, path, options)
 
 
-def limit_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+def limit_rows(spark: SparkSession, data_dir: str, n: int = 20, source: dict | None = None) -> DataFrame:
     """The first ``n`` documents in object-id order: ``oid, name, tag``."""
-    return articles(spark, data_dir).select(oid().alias("oid"), "name", "tag").orderBy("oid").limit(n)
+    return articles(spark, data_dir, source).select(oid().alias("oid"), "name", "tag").orderBy("oid").limit(n)
 
 
-def array_element(spark: SparkSession, data_dir: str, positions: tuple = (0, 3)) -> DataFrame:
+def array_element(spark: SparkSession, data_dir: str, positions: tuple = (0, 3), source: dict | None = None) -> DataFrame:
     """``oid, first_score, fourth_score``: score elements 0 and 3, null when absent."""
     a, b = positions
-    return articles(spark, data_dir).select(
+    return articles(spark, data_dir, source).select(
         oid().alias("oid"), F.get("score", a).alias("first_score"), F.get("score", b).alias("fourth_score")
     )
 
 
-def flatten_object_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_object_ids(spark: SparkSession, data_dir: str, source: dict | None = None) -> DataFrame:
     """``id, name``: the object id as a plain string key."""
-    return articles(spark, data_dir).select(oid().alias("id"), "name")
+    return articles(spark, data_dir, source).select(oid().alias("id"), "name")
 
 
-def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_documents(spark: SparkSession, data_dir: str, source: dict | None = None) -> DataFrame:
     """``oid, json``: name, age, tag and score as one JSON object, null fields omitted."""
     body = F.struct("name", "age", "tag", "score")
-    return articles(spark, data_dir).select(oid().alias("oid"), F.to_json(body, {"ignoreNullFields": "true"}).alias("json"))
+    return articles(spark, data_dir, source).select(oid().alias("oid"), F.to_json(body, {"ignoreNullFields": "true"}).alias("json"))
 
 
-def join_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_strings(spark: SparkSession, data_dir: str, source: dict | None = None) -> DataFrame:
     """``oid, tags``: tags joined with "," and the whole string trimmed of spaces; null gives ""."""
     joined = F.coalesce(F.array_join("tag", ","), F.lit(""))
-    return articles(spark, data_dir).select(oid().alias("oid"), F.trim(joined).alias("tags"))
+    return articles(spark, data_dir, source).select(oid().alias("oid"), F.trim(joined).alias("tags"))
 
 
 def flat_documents(df: DataFrame) -> DataFrame:
@@ -125,18 +131,18 @@ def flat_documents(df: DataFrame) -> DataFrame:
     return df.select(oid().alias("oid"), "name", "age", "tag", "score")
 
 
-def collection_append(spark: SparkSession, data_dir: str, fmt: str = "parquet", target: str | None = None) -> DataFrame:
+def collection_append(spark: SparkSession, data_dir: str, fmt: str = "parquet", target: str | None = None, options: dict | None = None, source: dict | None = None) -> DataFrame:
     """Append every document twice to an empty target collection and read the target back."""
     path = target or fresh_dir(spark, "appended_documents")
-    docs = flat_documents(articles(spark, data_dir))
-    append_collection(docs, fmt, path)
-    append_collection(docs, fmt, path)
-    return read_collection(spark, fmt, path)
+    docs = flat_documents(articles(spark, data_dir, source))
+    append_collection(docs, fmt, path, options)
+    append_collection(docs, fmt, path, options)
+    return read_collection(spark, fmt, path, options)
 
 
-def dense_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def dense_vectors(spark: SparkSession, data_dir: str, source: dict | None = None) -> DataFrame:
     """``oid, features``: the score list as a dense vector ([] gives size 0, null stays null)."""
-    return articles(spark, data_dir).select(oid().alias("oid"), dense_vector(F.col("score")).alias("features"))
+    return articles(spark, data_dir, source).select(oid().alias("oid"), dense_vector(F.col("score")).alias("features"))
 
 
 def flat_json_documents(df: DataFrame) -> DataFrame:

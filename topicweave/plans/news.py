@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from topicweave.functions.text import tokens
 from topicweave.operators import features, labeling, segment as seg, topics
-from topicweave.plans.bundle import TopicBundle, bundle_exists, load_bundle, train_bundle, training_rows
-from topicweave.session import broadcast_if_small, cut_lineage, output_dir, read_table, spread
+from topicweave.plans.bundle import TopicBundle, last_published, load_bundle, train_bundle, training_rows
+from topicweave.session import cut_lineage, in_new_session, output_dir, read_table, spread
 
 DOC_KEY = ["doc_id", "crawled_at"]
 
@@ -47,8 +47,8 @@ def bundle_path(spark: SparkSession, data_dir: str) -> str:
 def train_named_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the 7-topic model on the labeled corpus, name its topics and save the bundle.
 
-    Returns ``code, name``. The bundle folder is replaced as a whole, so
-    retraining never appends topic names.
+    Returns ``code, name``. The new bundle takes the old one's place once it is
+    complete.
     """
     corpus = read_corpus(spark, data_dir)
     _, names = train_bundle(
@@ -57,14 +57,25 @@ def train_named_topics(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "tag_names"),
         bundle_path(spark, data_dir),
         lexicon=read_table(spark, data_dir, "lexicon_words"),
+        trained_on=training_state(spark, data_dir),
     )
     return names
 
 
+def training_state(spark: SparkSession, data_dir: str) -> str:
+    """A digest of the files that a bundle is trained on: their names, sizes and times of change."""
+    file = ["_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time"]
+    tables = [read_table(spark, data_dir, t).select(*file) for t in ("news_docs", "tag_names", "lexicon_words")]
+    files = tables[0].union(tables[1]).union(tables[2]).distinct()
+    n, digest = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    return f"{n}:{digest}"
+
+
 def ensure_bundle(spark: SparkSession, data_dir: str) -> TopicBundle:
-    """The bundle trained on ``data_dir``; trained and saved first if there is none yet."""
+    """The bundle trained on the tables that ``data_dir`` holds now; trained and saved first if there is none."""
     path = bundle_path(spark, data_dir)
-    if not bundle_exists(spark, path):
+    last = last_published(spark, path)
+    if last is None or last["trained_on"] != training_state(spark, data_dir):
         train_named_topics(spark, data_dir)
     return load_bundle(spark, path)
 
@@ -110,8 +121,7 @@ def idf_save_load(spark: SparkSession, data_dir: str, width: int = features.DEFA
     path = output_dir(spark, data_dir, "idf_model")
     PipelineModel(stages=[tokenizer, hashing, model]).write().overwrite().save(path)
 
-    other = spark.newSession()
-    loaded = PipelineModel.load(path)
+    other, loaded = in_new_session(spark, lambda: PipelineModel.load(path))
     check_width(loaded, width)
     tf = PipelineModel(stages=loaded.stages[:2]).transform(read_corpus(other, data_dir).select(*DOC_KEY, "text"))
     weighted = loaded.stages[2].transform(distinct_documents(tf.select(*DOC_KEY, "tf")))
@@ -135,8 +145,9 @@ def _training_features(spark: SparkSession, data_dir: str):
 
 
 def lda_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``topic, bucket, weight``: the fitted topic-term weights, saved with the model."""
-    bundle = ensure_bundle(spark, data_dir)
+    """Fit the topic model anew; ``topic, bucket, weight``: its topic-term weights, saved with the model."""
+    train_named_topics(spark, data_dir)
+    bundle = load_bundle(spark, bundle_path(spark, data_dir))
     bundle.lda.write().overwrite().save(output_dir(spark, data_dir, "lda_model"))
     return topics.topic_term_weights(spark, bundle.lda)
 
@@ -181,8 +192,7 @@ def lda_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     bundle = ensure_bundle(spark, data_dir)
     path = output_dir(spark, data_dir, "lda_model")
     bundle.lda.write().overwrite().save(path)
-    other = spark.newSession()
-    reloaded = LocalLDAModel.load(path)
+    other, reloaded = in_new_session(spark, lambda: LocalLDAModel.load(path))
     pipeline = PipelineModel(stages=bundle.pipeline.stages[:3] + [reloaded])
     out = pipeline.transform(read_corpus(other, data_dir).select(*DOC_KEY, "text"))
     return distinct_documents(out.select(*DOC_KEY, topics.dist_array("dist_vec").alias("dist")))
@@ -225,7 +235,7 @@ def name_accuracy(bundle: TopicBundle, labeled_docs: DataFrame, tag_names: DataF
     tags = tag_names.select(F.col("_id").cast("int").alias("label"), F.col("name").alias("label_name"))
     scored = distinct_documents(bundle.infer(labeled_docs).select(*DOC_KEY, "label", "dist"))
     first = F.get(labeling.names_lookup(bundle.names), labeling.top_k("dist", 1)[0].getField("topic"))
-    labeled = scored.join(broadcast_if_small(tags), "label", "inner")
+    labeled = scored.join(tags, "label", "inner")
     evaluated = labeled.where(~labeling.is_all_zero("dist")).select((first == F.col("label_name")).alias("hit"))
     return evaluated.agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.coalesce("hit", F.lit(False))).alias("n_match")

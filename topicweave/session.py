@@ -1,16 +1,17 @@
-"""Session-level helpers: table loading, the shared work folder, size-checked broadcasts."""
+"""Session-level helpers: table loading, the shared work folder, cut lineage."""
 
 from __future__ import annotations
 
 import hashlib
 import os
+import re
 import uuid
+from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-# Lookup tables at or below this many rows are broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+T = TypeVar("T")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,7 +36,9 @@ def work_root(spark: SparkSession) -> str:
 
 def data_key(data_dir: str) -> str:
     """A short stable key for an input folder, used to name derived outputs."""
-    return hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    # A path with a scheme (hdfs:, s3a:) is absolute already.
+    place = data_dir.rstrip("/") if re.match(r"[A-Za-z][\w+.-]*:", data_dir) else os.path.abspath(data_dir)
+    return hashlib.sha1(place.encode("utf-8")).hexdigest()[:12]
 
 
 def output_dir(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -48,14 +51,17 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking its row count.
+def in_new_session(spark: SparkSession, load: Callable[[], T]) -> tuple[SparkSession, T]:
+    """A new session, and what ``load`` returns when that session is the active one.
 
-    Larger tables are returned unmarked, so Spark plans a shuffle join (or AQE
-    converts it when run-time sizes allow).
+    Models are read by the active session, and creating a table makes a session active.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    other = spark.newSession()
+    other.createDataFrame([(0,)], "x int")
+    try:
+        return other, load()
+    finally:
+        spark.createDataFrame([(0,)], "x int")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

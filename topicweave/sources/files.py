@@ -83,8 +83,3 @@ def read_json_lines(spark: SparkSession, path: str, schema=None) -> DataFrame:
 def write_libsvm(df: DataFrame, path: str, label_col: str = "label", features_col: str = "features") -> None:
     """Write labeled vectors as LIBSVM text (1-based indices), replacing earlier output."""
     df.select(label_col, features_col).write.mode("overwrite").format("libsvm").save(path)
-
-
-def read_libsvm(spark: SparkSession, path: str, num_features: int) -> DataFrame:
-    """Read LIBSVM files back as ``label, features``."""
-    return spark.read.format("libsvm").option("numFeatures", num_features).load(path)
