@@ -7,7 +7,7 @@ folder of the tables and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,15 +86,18 @@ def keyed_sample_threshold(fraction: float) -> int:
     return int(math.ceil(fraction * 2**32))
 
 
+def in_keyed_sample(key: str, fraction: float) -> Column:
+    """True for the keys of a repeatable sample: MD5(decimal key)'s first 32 bits fall below ``fraction * 2^32``."""
+    h = F.conv(F.substring(F.md5(F.col(key).cast("string")), 1, 8), 16, 10).cast("bigint")
+    return F.coalesce(h < F.lit(keyed_sample_threshold(fraction)), F.lit(False))
+
+
 def sample_rows_keyed(spark: SparkSession, data_dir: str, fraction: float = 0.3) -> DataFrame:
     """A repeatable sample keyed on ``doc_id``: all rows of a document are kept or dropped together.
 
-    A row is kept when the first 8 hex digits of MD5(decimal doc_id), read as
-    an unsigned 32-bit number, fall below ``fraction * 2^32``; the result does
-    not depend on partitioning or on the run.
+    The result does not depend on partitioning or on the run.
     """
-    h = F.conv(F.substring(F.md5(F.col("doc_id").cast("string")), 1, 8), 16, 10).cast("bigint")
-    return corpus(spark, data_dir).where(h < F.lit(keyed_sample_threshold(fraction))).select(
+    return corpus(spark, data_dir).where(in_keyed_sample("doc_id", fraction)).select(
         "doc_id", "tag", "text", "source", "crawled_at"
     )
 
@@ -161,6 +164,13 @@ def text_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_lines(spark, path).select(F.col("value").alias("line"))
 
 
+def count_words_in_files(spark: SparkSession, path: str, literal: str = "") -> DataFrame:
+    """``value``: a ``(word,count)`` line per word in those lines of the text files at ``path`` that contain ``literal``."""
+    from topicweave.operators.counting import count_lines, filtered_word_count
+
+    return count_lines(filtered_word_count(files.read_lines(spark, path), literal))
+
+
 def _corpus_csv(spark: SparkSession, data_dir: str) -> str:
     path = output_dir(spark, data_dir, "corpus_csv")
     files.write_csv(corpus(spark, data_dir).select(F.col("doc_id").cast("string"), "tag", "text"), path)

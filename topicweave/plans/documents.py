@@ -126,6 +126,25 @@ def join_strings(spark: SparkSession, data_dir: str, source: dict | None = None)
     return articles(spark, data_dir, source).select(oid().alias("oid"), F.trim(joined).alias("tags"))
 
 
+def tag_score_report(spark: SparkSession, data_dir: str, source: dict | None = None) -> DataFrame:
+    """``tag, n_docs, n_scored, mean_score, best_oid``: per tag its documents, their average score and the best one.
+
+    Tags count once per document, without regard to case and outer spaces. A
+    document's average leaves out missing scores; ties for the best go to the smaller oid.
+    """
+    tags = F.array_distinct(F.filter(F.transform("tag", lambda t: F.lower(F.trim(t))), lambda t: t != ""))
+    scores = F.filter("score", lambda s: s.isNotNull())
+    mean = F.try_divide(F.aggregate(scores, F.lit(0.0), lambda a, s: a + s), F.size(scores))
+    docs = articles(spark, data_dir, source).select(F.explode(tags).alias("tag"), mean.alias("mean"), oid().alias("oid"))
+    best = F.min(F.when(F.col("mean").isNotNull(), F.struct((-F.col("mean")).alias("m"), "oid")))
+    return docs.groupBy("tag").agg(
+        F.count(F.lit(1)).alias("n_docs"),
+        F.count("mean").alias("n_scored"),
+        F.avg("mean").alias("mean_score"),
+        best.getField("oid").alias("best_oid"),
+    )
+
+
 def flat_documents(df: DataFrame) -> DataFrame:
     """``oid, name, age, tag, score``: documents with the object id flattened to text."""
     return df.select(oid().alias("oid"), "name", "age", "tag", "score")
@@ -206,3 +225,14 @@ SELECT _id.oid AS oid,
        ], lambda x: x IS NOT NULL), ',') || '}' AS json
 FROM article_docs
 """
+
+TAG_SCORES_SQL = """
+WITH docs AS (
+  SELECT _id.oid AS oid, list_avg(score) AS mean,
+         unnest(list_distinct(list_filter(list_transform(tag, lambda t: lower(trim(t))), lambda t: t <> ''))) AS tag
+  FROM article_docs
+)
+SELECT tag, count(*) AS n_docs, count(mean) AS n_scored, avg(mean) AS mean_score,
+       first(oid ORDER BY mean DESC, oid) FILTER (WHERE mean IS NOT NULL) AS best_oid
+FROM docs GROUP BY tag
+"""

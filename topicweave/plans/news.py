@@ -257,11 +257,10 @@ def held_out_topic_accuracy(spark: SparkSession, data_dir: str, held_out_fractio
     a bundle is trained on the rest and the held-out labeled documents are
     scored like :func:`topic_name_accuracy`.
     """
-    from topicweave.plans.corpus import keyed_sample_threshold
+    from topicweave.plans.corpus import in_keyed_sample
 
     corpus = read_corpus(spark, data_dir)
-    h = F.conv(F.substring(F.md5(F.col("doc_id").cast("string")), 1, 8), 16, 10).cast("bigint")
-    held = h < F.lit(keyed_sample_threshold(held_out_fraction))
+    held = in_keyed_sample("doc_id", held_out_fraction)
     bundle, _ = train_bundle(
         spark,
         corpus.where(~held),

@@ -176,6 +176,42 @@ def classify_messages(
     )
 
 
+def topic_trend(messages: DataFrame, bundle, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep a table of unique messages per hour and strongest topic; read it with :func:`read_topic_trend`.
+
+    The state has one row per hour with a count for each topic of the model, so
+    an hour that changes comes whole and replaces its partition. Messages
+    without words have no topic and are not counted.
+    """
+    from topicweave.operators.labeling import is_all_zero, names_lookup, top_k
+
+    scored = bundle.infer(unique_messages(messages).select("ts", F.col("value").alias("text")))
+    code = top_k("dist", 1)[0].getField("topic")
+    strongest = scored.where(~is_all_zero("dist")).select(F.date_format("ts", "yyyy-MM-dd'T'HH").alias("hour"), code.alias("code"))
+    per_topic = [F.count_if(F.col("code") == c).alias(str(c)) for c in range(len(bundle.names))]
+    hours = strongest.groupBy("hour").agg(F.array(*per_topic).alias("counts"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("hour", F.posexplode("counts").alias("code", "n")).where("n > 0")
+        named = rows.withColumn("name", F.get(names_lookup(bundle.names), F.col("code")))
+        writer = named.write.partitionBy("hour").option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(table_path)
+
+    return (
+        hours.writeStream.outputMode("update")
+        .foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
+def read_topic_trend(spark: SparkSession, table_path: str) -> DataFrame:
+    """``hour, code, name, n`` as kept by :func:`topic_trend`."""
+    counts = spark.read.schema("code int, n bigint, name string, hour string").parquet(table_path)
+    return counts.select(F.to_timestamp_ntz("hour", F.lit("yyyy-MM-dd'T'HH")).alias("hour"), "code", "name", "n")
+
+
 def run_to_end(query: StreamingQuery, timeout: float | None = None) -> None:
     """Wait for an ``availableNow`` query to process everything and stop; re-raise its failure."""
     _run(query, timeout)
