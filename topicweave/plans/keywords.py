@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicweave.plans.corpus import latest_crawls
-from topicweave.session import cut_lineage, read_table
+from topicweave.session import cut_lineage, read_table, spread
 
 # White space between the words of a news text: ASCII white space and the ideographic space.
 WORD_SPACE = "[ \\t\\n\\x0B\\f\\r\\x{3000}]+"
@@ -111,7 +111,7 @@ def discover_new_words(
     information over its splits). And it stands in many places: the characters
     before and after it vary (``freedom``, the smaller of their entropies).
     """
-    texts = read_table(spark, data_dir, "news_requests").select(
+    texts = spread(read_table(spark, data_dir, "news_requests").select("content")).select(
         F.explode(F.regexp_extract_all("content", F.lit("[\\x{4e00}-\\x{9fff}]+"), 0)).alias("run")
     )
     # The characters are a column of their own, so that a long run is split once and not at each of its places.
