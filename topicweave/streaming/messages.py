@@ -125,18 +125,29 @@ def read_batch_counts(spark: SparkSession, out_path: str) -> DataFrame:
     return spark.read.parquet(out_path).select(F.col("batch_id").cast("bigint"), "n")
 
 
-def word_count_updates(messages: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def word_count_updates(
+    messages: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None, compact_every: int = 20
+) -> StreamingQuery:
     """Running word counts over unique messages; every batch publishes its updated counts.
 
-    The counts are a streaming aggregate in update mode. Each micro-batch's
-    updated ``(word, n)`` rows are written under ``batch_id=<id>``
-    (replacing a replayed batch), so the latest row per word is its count.
+    The counts are a streaming aggregate in update mode. A batch writes the words
+    that it changed to the next of ``2 * compact_every`` slots, and every
+    ``compact_every`` batches all current counts go to one of two more. So a slot
+    is replaced only when its counts are held elsewhere, the table stays as
+    small as the vocabulary, and a batch that is replayed replaces its own slot.
+    Read the counts with :func:`current_word_counts`.
     """
     words = unique_messages(messages).select(F.explode(text_words("value")).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        changed = batch.select("word", "n", F.lit(batch_id).cast("bigint").alias("batch_id"))
+        changed.write.mode("overwrite").parquet(f"{out_path}/slot=batch{batch_id % (2 * compact_every)}")
+        turn, left = divmod(batch_id + 1, compact_every)
+        if left == 0:
+            slot = f"all{turn % 2}"
+            others = _published_counts(batch.sparkSession, out_path).where(F.col("slot") != slot)
+            _latest_counts(others).write.mode("overwrite").parquet(f"{out_path}/slot={slot}")
 
     return (
         counts.writeStream.outputMode("update")
@@ -147,11 +158,17 @@ def word_count_updates(messages: DataFrame, out_path: str, checkpoint: str, trig
     )
 
 
+def _published_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    return spark.read.schema("word string, n bigint, batch_id bigint, slot string").parquet(out_path)
+
+
+def _latest_counts(published: DataFrame) -> DataFrame:
+    return published.groupBy("word").agg(F.max_by("n", "batch_id").alias("n"), F.max("batch_id").alias("batch_id"))
+
+
 def current_word_counts(spark: SparkSession, out_path: str) -> DataFrame:
     """``word, n``: the latest published count of every word."""
-    updates = spark.read.parquet(out_path)
-    latest = updates.groupBy("word").agg(F.max_by("n", "batch_id").alias("n"))
-    return latest.select("word", F.col("n").cast("bigint"))
+    return _latest_counts(_published_counts(spark, out_path)).select("word", "n")
 
 
 def classify_messages(
