@@ -10,4 +10,11 @@ Every public function takes and returns DataFrames (or a SparkSession plus
 paths) and leaves planning to Catalyst.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Ship the package's functions with the tasks that call them, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

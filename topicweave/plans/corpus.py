@@ -127,15 +127,17 @@ def sql_over_views(spark: SparkSession, data_dir: str, min_n: int = 1) -> DataFr
 def latest_crawls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest crawl of every news item: one row per ``doc_id`` (its greatest ``crawled_at``).
 
-    The newest crawl time per item comes from a hash aggregate with partial
-    aggregation (a re-crawled item costs one row per task); the rows carrying
-    it are picked with a join on ``(doc_id, crawled_at)``, whose large side
-    AQE splits if one item is very frequent, and their copies are dropped by
-    hashing whole rows.
+    The newest row of each item is chosen among ids, times and row numbers
+    alone, with partial aggregation. Whole texts are shuffled at most once, by a
+    key that no two rows share, so neither a very frequent item nor a row with
+    very many copies ends up in one task.
     """
-    docs = corpus(spark, data_dir).select("doc_id", "crawled_at", "tag", "text", "title", "source", "published_at")
-    newest = docs.groupBy("doc_id").agg(F.max("crawled_at").alias("crawled_at"))
-    return docs.join(newest, ["doc_id", "crawled_at"], "left_semi").distinct()
+    row = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    docs = corpus(spark, data_dir).select(
+        "doc_id", "crawled_at", "tag", "text", "title", "source", "published_at", row.alias("row")
+    )
+    newest = docs.groupBy("doc_id").agg(F.max_by("row", "crawled_at").alias("row"))
+    return docs.join(newest, ["doc_id", "row"], "left_semi").drop("row")
 
 
 def split_words(spark: SparkSession, data_dir: str) -> DataFrame:

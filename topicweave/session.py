@@ -24,13 +24,16 @@ def work_root(spark: SparkSession) -> str:
 
     It is the cluster's ``spark.checkpoint.dir`` (or the checkpoint folder set
     on the SparkContext), so every executor and a restarted job see the same
-    files; without one, the session's warehouse folder is used.
+    files. A local session without one uses its warehouse folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        # The default warehouse of a cluster job lies on the machine that started it.
+        if root.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
     return root.rstrip("/") + "/topicweave"
 
 
@@ -85,13 +88,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a freshly read table over the cluster when it has fewer partitions than task slots.
+    """Round-robin a freshly read table over the cluster when its scan would leave half of the task slots idle.
 
-    Scans of a few large row groups give few tasks; CPU-heavy per-row work
-    (tokenizing, topic inference) after them would run on a handful of
-    cores. At scale the scan already has more partitions than slots and
-    nothing is added. Apply it to scans only: finding the partition count of
-    a plan with shuffles would run those shuffles.
+    A few large row groups give few tasks, and CPU-heavy per-row work after them
+    (tokenizing, topic inference) would run on a handful of cores. Spark sizes
+    its splits to fill the slots, so this only touches tables of a few megabytes
+    per slot; larger ones are read as they are. Apply it to scans only: finding
+    the partition count of a plan with shuffles would run those shuffles.
     """
     if df.isStreaming:
         return df
@@ -101,4 +104,4 @@ def spread(df: DataFrame) -> DataFrame:
     except Exception:
         # Sessions without RDD access (Spark Connect) keep the scan as it is.
         return df
-    return df.repartition(slots) if parts < slots else df
+    return df.repartition(slots) if 2 * parts <= slots else df
