@@ -7,12 +7,25 @@ each stage's result as Parquet to the shared work folder and hands it to the nex
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topicweave.llm import decontaminate, mixing, sharding, simhash, toxicity
 from topicweave.llm.tables import stored
 from topicweave.session import read_table
 
 
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """The texts with their id and a hash of the text as ``doc_id``: other texts under the same id are other documents."""
+    return docs.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("doc_id"), "text")
+
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without those that ``dropped`` names as :func:`_told_apart` does."""
+    names = dropped.select(F.col("doc_id.doc_id").alias("_id"), F.col("doc_id.hash").alias("_hash"))
+    same = docs["doc_id"].eqNullSafe(names["_id"]) & (F.xxhash64(docs["text"]) == names["_hash"])
+    return docs.join(names, same, "left_anti")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that a classifier trained on the labelled ones calls toxic."""
     model = toxicity.train(docs, read_table(spark, data_dir, "labels"))
@@ -20,24 +33,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep the document with the smallest id of each group of near duplicates; a null id comes first.
 
-    Rows that repeat both id and text become one. A document without an id can't
-    stand behind another and stays.
+    Rows that repeat both id and text become one.
     """
-    copies = simhash.near_duplicates(docs, shingle=4, max_bits=4).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    found = simhash.near_duplicates(_told_apart(docs), shingle=4, max_bits=4)
+    return _without(docs, found.filter("doc_id <> component_id")).dropDuplicates(["doc_id", "text"])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which one word in twenty or more repeats passages of the benchmark."""
-    found = decontaminate.benchmark_matches(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(found.filter("contaminated").select("doc_id"), "doc_id", "left_anti")
+    found = decontaminate.benchmark_matches(_told_apart(docs), read_table(spark, data_dir, "benchmark"))
+    return _without(docs, found.filter("contaminated"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Write the documents in an order that keeps to the sources' target weights."""
-    return mixing.in_order(mixing.mixed(docs))
+    return mixing.in_order(mixing.mixed(docs, into="_place"), "_place")
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

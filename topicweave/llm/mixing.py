@@ -61,8 +61,8 @@ def source_weights(docs: DataFrame, power: float = 0.7, source: str = "source")
     return {r[source]: r["count"] ** power for r in named} | ({None: others**power} if others else {})
 
 
-def mixed(docs: DataFrame, weights: dict | None = None, block_rows: int = 16, source: str = "source", key: str = "doc_id") -> DataFrame:
-    """``docs`` with column ``position``, replacing one of that name: the place of each row in the mix.
+def mixed(docs: DataFrame, weights: dict | None = None, block_rows: int = 16, source: str = "source", key: str = "doc_id", into: str = "position") -> DataFrame:
+    """``docs`` with the place of each row in the mix as column ``into``, replacing one of that name.
 
     ``weights`` maps sources to target weights; without it they follow from
     :func:`source_weights`. Sources that are null or not in it share the weight
@@ -93,9 +93,9 @@ def mixed(docs: DataFrame, weights: dict | None = None, block_rows: int = 16, so
     rows = rows.withColumn("_round", F.floor(block / F.col("_units"))).withColumn("_j", F.pmod(block, F.col("_units")))
     rows = rows.join(F.broadcast(plan), ["_pool", "_j"])
     position: Column = (F.col("_round") * period + F.col("_turn")) * block_rows + F.pmod(F.col("_n"), F.lit(block_rows))
-    return rows.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "position"], position.cast("long").alias("position"))
+    return rows.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != into], position.cast("long").alias(into))
 
 
-def in_order(docs: DataFrame) -> DataFrame:
-    """Rows sorted by ``position`` over all partitions, so that written files hold the mix in order."""
-    return docs.repartitionByRange("position").sortWithinPartitions("position").drop("position")
+def in_order(docs: DataFrame, place: str = "position") -> DataFrame:
+    """Rows sorted by ``place`` over all partitions, so that written files hold the mix in order. The column goes."""
+    return docs.repartitionByRange(place).sortWithinPartitions(place).drop(place)
