@@ -1,8 +1,12 @@
 """Unit cases for column functions, operators and file round trips."""
 
+import os
 import random
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -12,6 +16,7 @@ from topicweave.functions.text import lines, tokens
 from topicweave.functions.vectors import sparse_vector, vector_parts
 from topicweave.operators import features
 from topicweave.operators.ranking import global_rank
+from topicweave.operators.segment import walk_runs
 from topicweave.plans import documents
 from topicweave.session import fresh_dir
 from topicweave.sources import files
@@ -135,3 +140,12 @@ def test_tokens_keeping_empty_pieces(spark):
     df = one_col(spark, [" A  b ", "", "  ", "a\tb\nc", "a　b", None])
     got = [r[0] for r in df.select(tokens("v", keep_empty=True)).collect()]
     assert got == [["", "a", "", "b"], [""], [], ["a", "b", "c"], ["a　b"], []]
+
+
+def test_functions_run_where_the_package_is_not_installed(tmp_path):
+    shipped = tmp_path / "function"
+    shipped.write_bytes(cloudpickle.dumps(walk_runs))
+    code = "import pickle; print(pickle.load(open('function', 'rb'))(['ab'], [], [], [], [], False))"
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, capture_output=True, text=True)
+    assert done.stdout.strip() == str(walk_runs(["ab"], [], [], [], [], False)), done.stderr
