@@ -165,6 +165,14 @@ def test_repeated_lines_go_but_their_first_place_stays(spark, size):
     assert rows(got, "doc_id", "n_lines", "n_removed", "text") == sorted(want, key=str)
 
 
+def test_single_lines_go_if_they_are_long_or_a_whole_text(spark):
+    long, head = prose(14, 40).replace("\n", " "), "Contents"
+    docs = [(1, long), (2, long), (3, f"{head}\nthree\n{long}\nend"), (4, f"{head}\nfour"), (5, "short text"), (6, "\nshort text"), (7, f"{long}\n{head}\nfour")]
+    got = line_dedup.without_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string").repartition(3))
+    want = [(1, long), (2, ""), (3, f"{head}\nthree\nend"), (4, f"{head}\nfour"), (5, "short text"), (6, ""), (7, "")]
+    assert rows(got, "doc_id", "text") == want
+
+
 @pytest.mark.parametrize("table", ["odd_docs", "no_docs"])
 def test_line_dedup_keeps_every_row(request, table):
     docs = request.getfixturevalue(table)

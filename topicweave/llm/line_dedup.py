@@ -10,6 +10,10 @@ Suffixes whose rank is their own have no copy. They leave after each doubling,
 and only lines that occur again are ever ranked. Doubling ends at ``min_lines``:
 a longer repeated run is a chain of intervals of that length, and ordering its
 suffixes any further would not change which lines go.
+
+A short line alone, such as a bracket or a heading, may well stand in many
+texts. A long line that occurs again is a copied paragraph, and a text of one
+line that occurs again is a copied text: these go without a second line.
 """
 
 from __future__ import annotations
@@ -20,6 +24,8 @@ from pyspark.sql import functions as F
 from topicweave.llm.tables import stored
 from topicweave.operators.ranking import global_rank
 
+# Bytes from which a line is long: some 17 English words, or 33 Chinese characters.
+LONG_LINE = 100
 # A document is named by its id and a hash of its text.
 _DOC = ["doc", "fp"]
 
@@ -36,16 +42,22 @@ def _ranked(suffixes: DataFrame, *names: str) -> DataFrame:
     return stored(suffixes.join(ranks, names).drop(*names), "suffix_ranks")
 
 
-def suffix_ranks(docs: DataFrame, min_lines: int) -> DataFrame:
+def line_ranks(docs: DataFrame, long_line: int) -> DataFrame:
+    """(doc, fp, line, single, rank): the lines that occur more than once. ``single`` ones are long or a whole text."""
+    filled = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
+    lines = docs.select(*_doc_key(docs), "text").distinct().select(*_DOC, (F.size(filled) == 1).alias("whole"), F.posexplode(filled).alias("line", "text"))
+    single = F.col("whole") | (F.octet_length("text") >= long_line)
+    # Two independent 64-bit hashes are a line's id.
+    return _ranked(lines.select(*_DOC, "line", single.alias("single"), F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b")), "a", "b")
+
+
+def run_ranks(lines: DataFrame, min_lines: int) -> DataFrame:
     """(doc, fp, line, rank): the lines where a run of ``min_lines`` lines starts that starts elsewhere too.
 
-    Equal runs have equal ranks, and ranks follow the order of the suffix array.
+    ``lines`` has the ranks of single lines. Equal runs have equal ranks, and
+    ranks follow the order of the suffix array.
     """
-    line = F.posexplode(F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")).alias("line", "text")
-    lines = docs.select(*_doc_key(docs), "text").distinct().select(*_DOC, line)
-    # Two independent 64-bit hashes are a line's id.
-    lines = lines.select(*_DOC, "line", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
-    ranks, length = _ranked(lines, "a", "b"), 1
+    ranks, length = lines.select(*_DOC, "line", "rank"), 1
     while length < min_lines:
         step = min(length, min_lines - length)
         after = ranks.select(*_DOC, (F.col("line") - step).alias("line"), F.col("rank").alias("next"))
@@ -54,12 +66,25 @@ def suffix_ranks(docs: DataFrame, min_lines: int) -> DataFrame:
     return ranks
 
 
-def without_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def _last(found: Column) -> Column:
+    return F.try_element_at(found, F.lit(-1))
+
+
+def _later(ranks: DataFrame, length: int, goes: Column | None = None) -> DataFrame:
+    """(doc, fp, span): the places of runs of ``length`` lines that an earlier place has, if ``goes`` holds for them."""
+    goes = F.lit(True) if goes is None else goes
+    first = ranks.groupBy("rank").agg(F.min(F.struct(*_DOC, "line")).alias("first"), F.max(goes).alias("any")).filter("any")
+    later = ranks.filter(goes).join(first, "rank").filter(F.struct(*_DOC, "line") != F.col("first"))
+    return later.select(*_DOC, F.struct(F.col("line").alias("start"), (F.col("line") + length).alias("end")).alias("span"))
+
+
+def without_repeated_lines(docs: DataFrame, min_lines: int = 2, long_line: int = LONG_LINE) -> DataFrame:
     """Each document without the runs of lines that an earlier place has already.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. A run is at
     least ``min_lines`` lines in a row, not counting blank ones, which always
-    stay. Earlier means a smaller ``doc_id``, or further up in the same text.
+    stay; one line is enough if it has ``long_line`` bytes or is all of its text.
+    Earlier means a smaller ``doc_id``, or further up in the same text.
     Returns one row per input row: ``doc_id``, ``n_lines``, ``n_removed`` (lines
     that are not blank), ``runs`` (the removed runs as spans of such lines) and
     ``text``, the kept lines.
@@ -68,24 +93,23 @@ def without_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     others. Rows with the same id and text are one document given twice, and get
     the same result. An empty table gives an empty result.
     """
-    ranks = suffix_ranks(docs.select("doc_id", "text"), min_lines)
-    first = ranks.groupBy("rank").agg(F.min(F.struct(*_DOC, "line")).alias("first"))
-    later = ranks.join(first, "rank").filter(F.struct(*_DOC, "line") != F.col("first"))
-    starts = later.groupBy(*_DOC).agg(F.array_sort(F.collect_set("line")).alias("starts"))
+    lines = line_ranks(docs.select("doc_id", "text"), long_line)
+    later = _later(run_ranks(lines, min_lines), min_lines).unionByName(_later(lines, 1, F.col("single")))
+    spans = later.groupBy(*_DOC).agg(F.array_sort(F.collect_set("span")).alias("spans"))
     span = "struct<start:int,end:int>"
     # Runs that touch or overlap become one.
     runs = F.aggregate(
-        "starts",
+        "spans",
         F.expr(f"CAST(array() AS array<{span}>)"),
         lambda found, s: F.when(
-            (F.size(found) > 0) & (F.try_element_at(found, F.lit(-1))["end"] >= s),
+            (F.size(found) > 0) & (_last(found)["end"] >= s["start"]),
             F.concat(
                 F.slice(found, 1, F.greatest(F.size(found) - 1, F.lit(0))),
-                F.array(F.struct(F.try_element_at(found, F.lit(-1))["start"].alias("start"), (s + min_lines).alias("end")).cast(span)),
+                F.array(F.struct(_last(found)["start"].alias("start"), F.greatest(_last(found)["end"], s["end"]).alias("end")).cast(span)),
             ),
-        ).otherwise(F.concat(found, F.array(F.struct(s.alias("start"), (s + min_lines).alias("end")).cast(span)))),
+        ).otherwise(F.concat(found, F.array(s.cast(span)))),
     )
-    runs = starts.select(*_DOC, runs.alias("runs"))
+    runs = spans.select(*_DOC, runs.alias("runs"))
     rows = docs.select("doc_id", "text", *_doc_key(docs)).join(runs, _DOC, "left")
     rows = rows.withColumn("runs", F.coalesce("runs", F.expr(f"CAST(array() AS array<{span}>)")))
     filled = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: F.trim(x) != "")

@@ -15,7 +15,7 @@ def _sha(text: Column | str) -> Column:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents without runs of two or more lines that an earlier place has already."""
+    """Documents without runs of two or more lines, long lines and one-line texts that an earlier place has already."""
     return line_dedup.without_repeated_lines(read_table(spark, data_dir, "documents"))
 
 
