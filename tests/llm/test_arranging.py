@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 from topicweave.llm import chat_format, mixing, queries, sharding, tables, toxicity
 
 
-@pytest.mark.parametrize("weights", [{"a": 5, "b": 3, "c": 1}, {"a": 0.5} | {f"s{i}": 0.01 for i in range(50)}, {None: 1}, {"a": 1, "b": 0}])
-def test_every_source_stays_within_one_block_of_its_target(weights):
-    units = mixing.period_units(weights, 1000)
-    period, had = sum(units.values()), Counter()
-    order = sorted(mixing.turns(units), key=lambda x: x[2])
-    assert [t for _, _, t in order] == list(range(period))
-    for k, j, turn in order:
-        assert had[k] == j
-        had[k] += 1
-        assert all(abs(had[s] - u * (turn + 1) / period) < 1 for s, u in units.items())
+def test_each_of_many_small_sources_has_its_own_weight(spark):
+    docs = spark.range(8000).selectExpr("id AS doc_id", "CASE WHEN id < 3000 THEN 'large' WHEN id < 3010 THEN NULL ELSE concat('s', id % 2495) END AS source")
+    rows = mixing.mixed(docs).orderBy("position").collect()
+    sizes = Counter(r["source"] for r in rows)
+    total = sum(n**0.7 for n in sizes.values())
+    had = Counter()
+    for i, r in enumerate(rows[:2400]):  # all sources last as long
+        assert r["position"] == i
+        had[r["source"]] += 1
+        assert all(abs(had[k] - sizes[k] ** 0.7 * (i + 1) / total) < 2 for k in ("large", None, r["source"]))
 
 
 def test_mix_keeps_all_rows_and_the_target_weights(spark):

@@ -1,98 +1,117 @@
 """Put documents of several sources in an order that keeps to target weights.
 
-Sources are cut into blocks. As in proportionate-fair scheduling, block j of a
-source with weight w may come from turn floor(j / w) on and has to come before
-turn ceil((j + 1) / w). Taking the released block with the earliest deadline
-keeps every source within less than one block of its target at any turn.
-
-Weights are whole numbers of turns in a period, after which the order repeats.
-So the turns of one period are worked out once, and every document finds its
-own turn by its number within its source.
+Turns are dealt out down a binary tree, whose leaves are the sources: of the
+first n turns of a node, its lighter child with share p gets p * n, rounded, and
+the other child the rest. So a block finds its turn from its number within its
+source alone, by one step for each node above it, and no list of turns is needed.
+
+Each node rounds by half a turn at most, and what the nodes above are off by
+reaches a source only in proportion to its share. In a Huffman tree weights grow
+at least like Fibonacci numbers on the way up, which keeps every source within
+less than two turns of its exact target, however many sources there are.
+
+Sources of equal weight share a leaf and take its turns one after the other. The
+tree grows with the number of different weights only; n rows have fewer than
+the square root of 2 n different row counts.
 """
 
 from __future__ import annotations
 
 import heapq
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicweave.llm.tables import numbered
-
-# Turns in a period, unless there are so many sources that each needs more to get one.
-PERIOD = 2_000
-# The largest sources have weights of their own; all others share one, named null.
-NAMED_SOURCES = 1_000
-
-
-def period_units(weights: dict, period: int = PERIOD) -> dict:
-    """Weights as turns per period: at least one each, largest remainders first. They add up to the period."""
-    weights = {k: w for k, w in weights.items() if w > 0}
-    period = max(period, 4 * len(weights))
-    total = sum(weights.values())
-    spare = period - len(weights)
-    exact = {k: w * spare / total for k, w in weights.items()}
-    units = {k: 1 + int(x) for k, x in exact.items()}
-    for k in sorted(exact, key=lambda k: (int(exact[k]) - exact[k], str(k)))[: period - sum(units.values())]:
-        units[k] += 1
-    return units
-
-
-def turns(units: dict) -> list[tuple]:
-    """(source, j, turn) for each block j of one period, earliest deadline first among released blocks."""
-    period = sum(units.values())
-    releases: list[list] = [[] for _ in range(period)]
-    for k, u in units.items():
-        for j in range(u):
-            releases[j * period // u].append((-(-(j + 1) * period // u), str(k), j, k))
-    ready, order = [], []
-    for turn in range(period):
-        for block in releases[turn]:
-            heapq.heappush(ready, block)
-        _, _, j, k = heapq.heappop(ready)
-        order.append((k, j, turn))
-    return order
-
-
-def source_weights(docs: DataFrame, power: float = 0.7, source: str = "source") -> dict:
-    """Target weights from row counts raised to ``power``: under 1, small sources get more than their share."""
-    named = docs.filter(F.col(source).isNotNull()).groupBy(source).count().orderBy(F.desc("count"), source).limit(NAMED_SOURCES).collect()
-    others = docs.count() - sum(r["count"] for r in named)
-    return {r[source]: r["count"] ** power for r in named} | ({None: others**power} if others else {})
-
-
-def mixed(docs: DataFrame, weights: dict | None = None, block_rows: int = 16, source: str = "source", key: str = "doc_id", into: str = "position") -> DataFrame:
+from topicweave.llm.tables import numbered, stored
+
+
+def tree_paths(weights: list[float]) -> list[list[tuple[float, bool]]]:
+    """For each weight the steps from its leaf up to the root: the lighter child's share, and whether the step comes from it."""
+    order = count()
+    heap = [(w, next(order), i) for i, w in enumerate(weights)]
+    heapq.heapify(heap)
+    above: dict = {}
+    while len(heap) > 1:
+        (light, _, a), (heavy, _, b) = heapq.heappop(heap), heapq.heappop(heap)
+        node = len(weights) + len(above) // 2
+        share = light / (light + heavy)
+        above[a], above[b] = (node, share, True), (node, share, False)
+        heapq.heappush(heap, (light + heavy, next(order), node))
+    paths = []
+    for node in range(len(weights)):
+        path = []
+        while node in above:
+            node, share, lighter = above[node]
+            path.append((share, lighter))
+        paths.append(path)
+    return paths
+
+
+def _turn_above(turn: Column, step: Column) -> Column:
+    """The parent's turn that is the child's turn number ``turn``, both from 0."""
+    share, lighter, nth = step["share"], step["lighter"], turn + 1
+
+    def had(n: Column) -> Column:
+        """The child's turns among the parent's first ``n``."""
+        light = F.floor(share * n + 0.5)
+        return F.when(lighter, light).otherwise(n - light)
+
+    # The first n with had(n) = nth. Division may be one off, as its result is rounded.
+    near = F.when(lighter, F.ceil((turn + 0.5) / share)).otherwise(F.floor((turn + 0.5) / (1 - share)) + 1)
+    return near - 2 + (had(near - 1) < nth).cast("long") + (had(near) < nth).cast("long")
+
+
+def source_weights(docs: DataFrame, power: float = 0.7, source: str = "source") -> DataFrame:
+    """(name, weight) of every source: its row count raised to ``power``. Under 1, small sources get more than their share.
+
+    Rows without a source are one source, named null.
+    """
+    return docs.groupBy(F.col(source).cast("string").alias("name")).agg(F.pow(F.count(F.lit(1)).cast("double"), F.lit(power)).alias("weight"))
+
+
+def mixed(docs: DataFrame, weights: dict | None = None, block_rows: int = 2, source: str = "source", key: str = "doc_id", into: str = "position") -> DataFrame:
     """``docs`` with the place of each row in the mix as column ``into``, replacing one of that name.
 
     ``weights`` maps sources to target weights; without it they follow from
     :func:`source_weights`. Sources that are null or not in it share the weight
     of key ``None``, or the least weight if there is no such key.
 
-    Every row is kept, once. While all sources last, after any number of turns
-    each has had less than one block more or less than its target. A source that
-    has run out leaves its turns empty, so positions may have gaps; the others
-    keep their proportions. Within a source, rows are in a fixed order given by
-    a hash of ``key``; repeated rows get places of their own. An empty table
-    gives an empty result.
+    Every row is kept, once. While all sources last, after any number of rows
+    each has had less than ``block_rows`` rows (two at least) more or less than
+    its target. A source that has run out leaves its turns empty, so positions
+    may have gaps; the others keep their proportions. Within a source, rows are
+    in a fixed order given by a hash of ``key``; repeated rows get places of
+    their own. An empty table gives an empty result.
     """
-    weights = {k: w for k, w in (weights or source_weights(docs, source=source)).items() if w > 0} or {None: 1.0}
-    weights = {None: min(weights.values())} | weights
-    units = period_units(weights)
-    period = sum(units.values())
     spark = docs.sparkSession
-    # The shared weight goes by number 0.
-    numbers = {k: i for i, k in enumerate(sorted(units, key=lambda k: (k is not None, str(k))))}
-    names = spark.createDataFrame([(k, numbers[k], units[k]) for k in units if k is not None], "_name string, _pool int, _units int")
-    plan = spark.createDataFrame([(numbers[k], j, t) for k, j, t in turns(units)], "_pool int, _j long, _turn long")
+    if weights is None:
+        sources = source_weights(docs, source=source)
+    else:
+        weights = {k: float(w) for k, w in weights.items() if w > 0} or {None: 1.0}
+        shared = weights.pop(None, None) or min(weights.values())
+        given = spark.createDataFrame([(str(k), w) for k, w in weights.items()], "name string, weight double")
+        # Sources without rows get no turns.
+        present = docs.select(F.col(source).cast("string").alias("name")).distinct().join(F.broadcast(given), "name", "left")
+        sources = present.select(F.when(F.col("weight").isNotNull(), F.col("name")).alias("name"), F.coalesce("weight", F.lit(shared)).alias("weight")).distinct()
+    # Each source's number among those of equal weight.
+    sources = stored(numbered(sources, ["weight"], ["name"], "member"), "source_weights")
+    leaves = sources.groupBy("weight").count().orderBy("weight").collect()
+    paths = tree_paths([r["weight"] * r["count"] for r in leaves])
+    tree = spark.createDataFrame([(r["weight"], r["count"], p) for r, p in zip(leaves, paths)], "_weight double, _members long, _path array<struct<share:double,lighter:boolean>>")
 
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col(source).cast("string").alias("_name"), F.col(key).alias("_key"))
-    rows = rows.join(F.broadcast(names), "_name", "left")
-    rows = rows.withColumns({"_pool": F.coalesce("_pool", F.lit(0)), "_units": F.coalesce("_units", F.lit(units[None]))})
-    rows = numbered(rows, ["_pool"], [F.xxhash64("_key"), F.col("_key")], "_n")
-    block = F.floor(F.col("_n") / block_rows)
-    rows = rows.withColumn("_round", F.floor(block / F.col("_units"))).withColumn("_j", F.pmod(block, F.col("_units")))
-    rows = rows.join(F.broadcast(plan), ["_pool", "_j"])
-    position: Column = (F.col("_round") * period + F.col("_turn")) * block_rows + F.pmod(F.col("_n"), F.lit(block_rows))
+    named = sources.filter("name IS NOT NULL").select(F.col("name").alias("_name"), F.col("weight").alias("_weight"), F.col("member").alias("_member"))
+    rows = rows.join(named, "_name", "left")
+    shared = sources.filter("name IS NULL").first()
+    if shared:
+        rows = rows.withColumns({"_weight": F.coalesce("_weight", F.lit(shared["weight"])), "_member": F.coalesce("_member", F.lit(shared["member"]))})
+    rows = numbered(rows, ["_weight", "_member"], [F.xxhash64("_key"), F.col("_key")], "_n")
+    rows = rows.join(F.broadcast(tree), "_weight")
+    # Sources are less than two turns off, so a turn has half a block.
+    size = max(1, block_rows // 2)
+    own = F.floor(F.col("_n") / size) * F.col("_members") + F.col("_member")
+    position: Column = F.aggregate("_path", own, _turn_above) * size + F.pmod(F.col("_n"), F.lit(size))
     return rows.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != into], position.cast("long").alias(into))
 
 
