@@ -9,6 +9,20 @@ from pyspark.sql import functions as F
 from topicweave.llm import chat_format, mixing, queries, sharding, tables, toxicity
 
 
+@pytest.mark.parametrize("block_rows", [2, 16])
+@pytest.mark.parametrize("weights", [{"a": 5, "b": 3, "c": 1}, {"a": 0.5} | {f"s{i}": 0.01 for i in range(50)}, {"a": 1000} | {f"s{i}": 1 + i / 999 for i in range(600)}, {None: 1}, {"a": 1, "b": 0}])
+def test_every_source_stays_within_one_block_of_its_target(spark, weights, block_rows):
+    total, n = sum(weights.values()), 4000
+    rows = [(k, i) for k, w in weights.items() if w for i in range(int(n * w / total) + block_rows + 1)]
+    docs = spark.createDataFrame(rows, "source string, doc_id long")
+    got = {r["position"]: r["source"] for r in mixing.mixed(docs, weights, block_rows=block_rows).collect()}
+    assert len(got) == len(rows)
+    had = Counter()
+    for i in range(n):
+        had[got[i]] += 1
+        assert all(abs(had[k] - w * (i + 1) / total) < block_rows for k, w in weights.items())
+
+
 def test_each_of_many_small_sources_has_its_own_weight(spark):
     docs = spark.range(8000).selectExpr("id AS doc_id", "CASE WHEN id < 3000 THEN 'large' WHEN id < 3010 THEN NULL ELSE concat('s', id % 2495) END AS source")
     rows = mixing.mixed(docs).orderBy("position").collect()
