@@ -53,8 +53,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give every document a shard; the shards have nearly equal bytes."""
-    return sharding.balanced_shards(docs)
+    """Give every document a ``shard`` and its place there as ``slot``; the shards have nearly equal bytes.
+
+    ``docs`` are read from files, whose order of rows is the mix. Spark may read
+    files in any order, so a row's place comes from its file's number and its
+    number in the file.
+    """
+    name = F.col("_metadata.file_name")
+    number = F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("long")
+    placed = docs.withColumns({"_file": F.struct(number.alias("number"), name.alias("name")), "_row": F.col("_metadata.row_index")})
+    return sharding.in_shards(sharding.balanced_shards(placed), "_file", "_row").drop("_file", "_row")
 
 
 STAGES = [

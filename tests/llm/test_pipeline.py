@@ -1,5 +1,7 @@
 """The corpus pipeline: every stage on odd rows, and all of them on a whole folder of tables."""
 
+from collections import defaultdict
+
 import pytest
 
 import corpus_pipeline as pipeline
@@ -23,7 +25,7 @@ def test_stages_take_odd_rows_and_keep_the_columns(request, spark, tmp_path, tab
     for _, stage in pipeline.STAGES[:-1]:
         assert stage(spark, docs, folder).columns == docs.columns
     got = pipeline.run(spark, folder)
-    assert set(docs.columns) == set(got.columns)
+    assert {*docs.columns, "slot"} == set(got.columns)
     assert got.count() <= docs.count()
 
 
@@ -42,6 +44,19 @@ def test_other_texts_under_a_dropped_id_stay(spark, tmp_path):
     assert kept(pipeline.drop_contaminated) == sorted([*clean, (2, copied), (2, alone)], key=str)
 
 
+def test_slots_keep_the_order_of_the_mix(spark, tmp_path):
+    # Later files are larger, and Spark reads large files first.
+    docs = spark.range(6000).selectExpr("id AS doc_id", "concat(id, repeat(' x', cast(id / 20 AS int))) AS text")
+    docs.repartitionByRange(12, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{tmp_path}/mix")
+    by_shard = defaultdict(list)
+    for r in pipeline.shard(spark, spark.read.parquet(f"{tmp_path}/mix"), "").collect():
+        by_shard[r["shard"]].append((r["slot"], r["doc_id"]))
+    assert sum(map(len, by_shard.values())) == 6000
+    for found in by_shard.values():
+        slots, ids = zip(*sorted(found))
+        assert slots == tuple(range(len(found))) and list(ids) == sorted(ids)
+
+
 def test_whole_pipeline_gives_each_kept_document_once(spark, data_root):
     folder = f"{data_root}/sf0.01"
     docs = spark.read.parquet(f"{folder}/documents.parquet")

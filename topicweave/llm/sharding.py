@@ -15,7 +15,7 @@ from __future__ import annotations
 import heapq
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicweave.llm.tables import stored
@@ -24,6 +24,7 @@ from topicweave.llm.tables import stored
 ROW_BYTES = 16
 PACKS = 4096
 LARGE_PER_SHARD = 64
+SLOT_ROWS = 65_536
 
 
 def differenced(sizes: list[int], parts: int) -> list[int]:
@@ -56,6 +57,21 @@ def text_size(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + ROW_BYTES
 
 
+def in_shards(docs: DataFrame, file: str, row: str) -> DataFrame:
+    """``docs`` with column ``slot``: 0, 1, 2 ... within each ``shard``, in the order of ``file`` and then ``row``.
+
+    ``row`` is a row's number in its file. Rows are sorted in stretches of
+    ``SLOT_ROWS`` rows of a file, and each starts where those before it end.
+    """
+    docs = docs.withColumn("_stretch", F.floor(F.col(row) / SLOT_ROWS))
+    keys = ["shard", file, "_stretch"]
+    before = Window.partitionBy("shard").orderBy(file, "_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    begins = docs.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size")).select(*keys, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_begin"))
+    within = F.row_number().over(Window.partitionBy(*keys).orderBy(row)) - 1
+    slots = docs.withColumn("_within", within).join(begins, keys)
+    return slots.withColumn("slot", (F.col("_begin") + F.col("_within")).cast("long")).drop("_stretch", "_within", "_begin")
+
+
 def balanced_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
     """``docs`` with column ``shard`` (0 to ``shards`` - 1), replacing one of that name.
 
