@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicweave.llm import chat_format, decontaminate, license_scan, line_dedup, mixing, sharding, simhash, substring_dedup, toxicity, winnowing
+from topicweave.llm import (
+    chat_format,
+    decontaminate,
+    lexical_search,
+    license_scan,
+    line_dedup,
+    mixing,
+    sharding,
+    simhash,
+    spelling,
+    substring_dedup,
+    toxicity,
+    vector_search,
+    winnowing,
+)
 from topicweave.llm.tables import numbered, stored
 from topicweave.session import read_table
 
@@ -102,3 +116,19 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
         _sha("learned").alias("loss_sha256"),
         F.col("chars").cast("long").alias("formatted_chars"),
     )
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Each frequent word of the texts with its usual spelling."""
+    return spelling.usual_forms(spelling.word_counts(docs))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors with the largest inner product with every hundredth vector."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return vector_search.largest_products(vectors, vectors.filter("vec_id % 100 = 0"))
+
+
+def benchmark_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, weighted by how rare the words are."""
+    return lexical_search.best_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
