@@ -63,7 +63,7 @@ def test_rows_with_equal_or_no_keys_keep_their_own_words(spark):
 
 def test_a_changed_corpus_is_trained_on_again(spark, data_root, tmp_path):
     for name in ("news_docs", "tag_names", "lexicon_words", "news_requests"):
-        shutil.copy(os.path.join(data_root, "sf0.001", f"{name}.parquet"), tmp_path / f"{name}.parquet")
+        shutil.copyfile(os.path.join(data_root, "sf0.001", f"{name}.parquet"), tmp_path / f"{name}.parquet")
     folder = str(tmp_path)
     before = news.ensure_bundle(spark, folder)
     assert news.ensure_bundle(spark, folder).path == before.path
