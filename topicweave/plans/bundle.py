@@ -206,8 +206,7 @@ def train_bundle(
         "trained_on": trained_on,
     }
     spark.createDataFrame([meta]).coalesce(1).write.mode("overwrite").json(f"{path}/meta")
-    finished = spark.createDataFrame([(time.time(), run, trained_on)], _PUBLISHED)
-    finished.coalesce(1).write.mode("append").json(f"{root}/published")
+    publish(spark, root, run, trained_on)
     steps.done("lexicon and metadata")
     names_by_code = (names_by_code + [None] * k)[:k]
     bundle = TopicBundle(path=path, pipeline=pipeline, names=names_by_code, width=int(width), meta=meta)
@@ -265,6 +264,12 @@ def load_bundle(spark: SparkSession, path: str) -> TopicBundle:
     return bundle
 
 
+def publish(spark: SparkSession, path: str, run: str, trained_on: str = "") -> None:
+    """Make a finished run the one that counts in its folder."""
+    finished = spark.createDataFrame([(time.time(), run, trained_on)], _PUBLISHED)
+    finished.coalesce(1).write.mode("append").json(f"{path}/published")
+
+
 def last_published(spark: SparkSession, path: str) -> Row | None:
     """The last finished run in a bundle folder (``at``, ``run``, ``trained_on``); None if there is none.
 

@@ -8,12 +8,16 @@ work folder (see :func:`topicweave.session.work_root`).
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicweave.functions.text import tokens
 from topicweave.operators import features, labeling, segment as seg, topics
-from topicweave.plans.bundle import TopicBundle, last_published, load_bundle, train_bundle, training_rows
+from topicweave.operators.characters import CharacterModel, character_counts
+from topicweave.plans.bundle import TopicBundle, last_published, load_bundle, publish, train_bundle, training_rows
 from topicweave.session import cut_lineage, in_new_session, output_dir, read_table, spread
 
 DOC_KEY = ["doc_id", "crawled_at"]
@@ -62,11 +66,10 @@ def train_named_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return names
 
 
-def training_state(spark: SparkSession, data_dir: str) -> str:
-    """A digest of the files that a bundle is trained on: their names, sizes and times of change."""
+def training_state(spark: SparkSession, data_dir: str, tables: tuple = ("news_docs", "tag_names", "lexicon_words")) -> str:
+    """A digest of the files that a model is trained on: their names, sizes and times of change."""
     file = ["_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time"]
-    tables = [read_table(spark, data_dir, t).select(*file) for t in ("news_docs", "tag_names", "lexicon_words")]
-    files = tables[0].union(tables[1]).union(tables[2]).distinct()
+    files = reduce(DataFrame.union, [read_table(spark, data_dir, t).select(*file) for t in tables]).distinct()
     n, digest = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
     return f"{n}:{digest}"
 
@@ -364,14 +367,38 @@ def segment_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     dictionary (word scores ln(freq / total)), the way frequency-based
     Chinese segmenters do, and, as in index mode, longer words are preceded
     by the dictionary words of two and three characters inside them.
-    Statistical guessing of words missing from the dictionary is not part of
-    it: such characters stay single.
+    Characters of words missing from the dictionary stay single; see
+    :func:`segment_unknown_words`.
     """
     reqs = read_table(spark, data_dir, "news_requests")
     lex = read_table(spark, data_dir, "lexicon_words")
     return seg.segment(reqs, lex, key="req_id", text_col="content", index_mode=True, method="probable")
 
 
+def ensure_character_model(spark: SparkSession, data_dir: str) -> CharacterModel:
+    """The model of how characters form words, learned from the segmented news; saved, and learned again when those change."""
+    path, state = output_dir(spark, data_dir, "character_model"), training_state(spark, data_dir, ("news_docs",))
+    last = last_published(spark, path)
+    if last is None or last["trained_on"] != state:
+        run = uuid.uuid4().hex
+        character_counts(tokenize(spark, data_dir)).coalesce(1).write.parquet(f"{path}/{run}")
+        publish(spark, path, run, state)
+        last = last_published(spark, path)
+    return CharacterModel.from_counts(spark.read.parquet(f"{path}/{last['run']}"))
+
+
+def segment_unknown_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``req_id, words``: segmentation for search indexing that also finds words the dictionary lacks.
+
+    Texts are split by word frequency as in :func:`segment_by_frequency`. Characters
+    that are left single side by side are put together to words the way the
+    segmented news uses them.
+    """
+    reqs, lex = (read_table(spark, data_dir, t) for t in ("news_requests", "lexicon_words"))
+    model = ensure_character_model(spark, data_dir)
+    return seg.segment(reqs, lex, key="req_id", text_col="content", index_mode=True, method="guessed", model=model)
+
+
 def bundle_texts(
     spark: SparkSession,
     bundle: TopicBundle,
