@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from topicweave.streaming import messages
+from topicweave.streaming import messages, surges
 
 JOBS = {
     "copy_messages": messages.copy_messages,
@@ -22,7 +22,7 @@ JOBS = {
     "word_count_updates": messages.word_count_updates,
 }
 # These score texts, so they need a saved model bundle.
-SCORING_JOBS = {"classify_messages": messages.classify_messages, "topic_trend": messages.topic_trend}
+SCORING_JOBS = {"classify_messages": messages.classify_messages, "topic_trend": messages.topic_trend, "topic_surges": surges.topic_surges}
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -15,12 +15,15 @@ by batch id, so a replayed batch overwrites itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from topicweave.functions.text import text_words
+from topicweave.streaming.latest import LatestRows
 
 MESSAGE_SCHEMA = T.StructType(
     [
@@ -128,29 +131,19 @@ def read_batch_counts(spark: SparkSession, out_path: str) -> DataFrame:
 def word_count_updates(
     messages: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None, compact_every: int = 20
 ) -> StreamingQuery:
-    """Running word counts over unique messages; every batch publishes its updated counts.
-
-    The counts are a streaming aggregate in update mode. A batch writes the words
-    that it changed to the next of ``2 * compact_every`` slots, and every
-    ``compact_every`` batches all current counts go to one of two more. So a slot
-    is replaced only when its counts are held elsewhere, the table stays as
-    small as the vocabulary, and a batch that is replayed replaces its own slot.
-    Read the counts with :func:`current_word_counts`.
+    """Running word counts over unique messages; every batch publishes the counts that it changed.
+
+    Read them with :func:`current_word_counts`.
     """
     words = unique_messages(messages).select(F.explode(text_words("value")).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return start_updates(counts, _word_counts(out_path, compact_every).write, checkpoint, trigger)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("word", "n", F.lit(batch_id).cast("bigint").alias("batch_id"))
-        changed.write.mode("overwrite").parquet(f"{out_path}/slot=batch{batch_id % (2 * compact_every)}")
-        turn, left = divmod(batch_id + 1, compact_every)
-        if left == 0:
-            slot = f"all{turn % 2}"
-            others = _published_counts(batch.sparkSession, out_path).where(F.col("slot") != slot)
-            _latest_counts(others).write.mode("overwrite").parquet(f"{out_path}/slot={slot}")
 
+def start_updates(updates: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Start a streaming aggregate whose changed rows go to ``write`` batch by batch."""
     return (
-        counts.writeStream.outputMode("update")
+        updates.writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
@@ -158,17 +151,13 @@ def word_count_updates(
     )
 
 
-def _published_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.schema("word string, n bigint, batch_id bigint, slot string").parquet(out_path)
-
-
-def _latest_counts(published: DataFrame) -> DataFrame:
-    return published.groupBy("word").agg(F.max_by("n", "batch_id").alias("n"), F.max("batch_id").alias("batch_id"))
+def _word_counts(out_path: str, compact_every: int = 20) -> LatestRows:
+    return LatestRows(out_path, "word string, n bigint", ("word",), compact_every)
 
 
 def current_word_counts(spark: SparkSession, out_path: str) -> DataFrame:
     """``word, n``: the latest published count of every word."""
-    return _latest_counts(_published_counts(spark, out_path)).select("word", "n")
+    return _word_counts(out_path).read(spark)
 
 
 def classify_messages(
@@ -193,40 +182,40 @@ def classify_messages(
     )
 
 
-def topic_trend(messages: DataFrame, bundle, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep a table of unique messages per hour and strongest topic; read it with :func:`read_topic_trend`.
+def strongest_topics(messages: DataFrame, bundle, period: Column) -> DataFrame:
+    """``period, counts``: unique messages per period and strongest topic, as one number for each topic of the model.
 
-    The state has one row per hour with a count for each topic of the model, so
-    an hour that changes comes whole and replaces its partition. Messages
-    without words have no topic and are not counted.
+    Messages without words have no topic and are not counted.
     """
-    from topicweave.operators.labeling import is_all_zero, names_lookup, top_k
+    from topicweave.operators.labeling import is_all_zero, top_k
 
-    scored = bundle.infer(unique_messages(messages).select("ts", F.col("value").alias("text")))
+    scored = bundle.infer(unique_messages(messages).select(period.alias("period"), F.col("value").alias("text")))
     code = top_k("dist", 1)[0].getField("topic")
-    strongest = scored.where(~is_all_zero("dist")).select(F.date_format("ts", "yyyy-MM-dd'T'HH").alias("hour"), code.alias("code"))
+    strongest = scored.where(~is_all_zero("dist")).select("period", code.alias("code"))
     per_topic = [F.count_if(F.col("code") == c).alias(str(c)) for c in range(len(bundle.names))]
-    hours = strongest.groupBy("hour").agg(F.array(*per_topic).alias("counts"))
+    return strongest.groupBy("period").agg(F.array(*per_topic).alias("counts"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("hour", F.posexplode("counts").alias("code", "n")).where("n > 0")
-        named = rows.withColumn("name", F.get(names_lookup(bundle.names), F.col("code")))
-        writer = named.write.partitionBy("hour").option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(table_path)
 
-    return (
-        hours.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+def _trend(table_path: str) -> LatestRows:
+    return LatestRows(table_path, "hour timestamp_ntz, counts array<bigint>, names array<string>", ("hour",))
+
+
+def topic_trend(messages: DataFrame, bundle, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep a table of unique messages per hour and strongest topic; read it with :func:`read_topic_trend`.
+
+    The table has one row per hour, and an hour that changes comes whole.
+    """
+    # Hours are written as text: truncating a time without zone would bring in the session's zone.
+    hour = F.to_timestamp_ntz(F.date_format("ts", "yyyy-MM-dd'T'HH"), F.lit("yyyy-MM-dd'T'HH"))
+    counts = strongest_topics(messages, bundle, hour).withColumnRenamed("period", "hour")
+    named = counts.withColumn("names", F.array(*[F.lit(n).cast("string") for n in bundle.names]))
+    return start_updates(named, _trend(table_path).write, checkpoint, trigger)
 
 
 def read_topic_trend(spark: SparkSession, table_path: str) -> DataFrame:
     """``hour, code, name, n`` as kept by :func:`topic_trend`."""
-    counts = spark.read.schema("code int, n bigint, name string, hour string").parquet(table_path)
-    return counts.select(F.to_timestamp_ntz("hour", F.lit("yyyy-MM-dd'T'HH")).alias("hour"), "code", "name", "n")
+    counts = _trend(table_path).read(spark).select("hour", "names", F.posexplode("counts").alias("code", "n")).where("n > 0")
+    return counts.select("hour", "code", F.get("names", F.col("code")).alias("name"), "n")
 
 
 def run_to_end(query: StreamingQuery, timeout: float | None = None) -> None:
