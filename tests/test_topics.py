@@ -1,12 +1,15 @@
 """Topic bundle: planted topics are recovered, and the model's laws hold."""
 
+import itertools
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from topicweave.operators import labeling, topics
+from topicweave.plans import news
 from topicweave.plans.bundle import load_bundle, train_bundle
 from topicweave.session import fresh_dir
 
@@ -131,3 +134,45 @@ def test_names_recomputed_from_saved_bundle_agree(planted, spark):
     tags = spark.createDataFrame([(1, "sports"), (2, "finance"), (3, "travel")], "_id int, name string")
     recomputed = labeling.name_topics(labeling.best_label_per_topic(labeling.label_topic_means(dists)), tags)
     assert sorted(map(tuple, recomputed.collect())) == sorted(map(tuple, names.collect()))
+
+
+def test_matching_has_the_greatest_sum():
+    r = np.random.default_rng(6)
+    for k in [0, 1, 2, 3, 4, 5, 6] * 8:
+        table = r.random((k, k)).round(r.integers(1, 9))
+        match = topics.best_matching(table)
+        assert sorted(match) == list(range(k))
+        best = max(sum(table[i, p] for i, p in enumerate(order)) for order in itertools.permutations(range(k)))
+        assert sum(table[i, p] for i, p in enumerate(match)) == pytest.approx(best)
+    assert topics.best_matching(np.eye(9)) == list(range(9))
+
+
+def test_topics_keep_their_codes_when_trained_again(spark, planted):
+    bundle, _, docs = planted
+    tags = spark.createDataFrame([(1, "sports"), (2, "finance"), (3, "travel")], "_id int, name string")
+    settings = dict(k=3, max_iter=30, subsampling_rate=1.0, learning_offset=1.0, num_partitions=2)
+    held = docs.where("held_out AND tag != 'x'")
+
+    def strongest(b):
+        return {r["doc_id"]: r["dist"].index(max(r["dist"])) for r in b.infer(held).collect()}
+
+    moved = 0
+    for seed in (2, 4, 8):  # other seeds may end with two of the planted topics in one
+        path = fresh_dir(spark, "retrained")
+        again, _ = train_bundle(spark, docs.where("NOT held_out"), tags, path, seed=seed, continues=bundle.lda, **settings)
+        assert again.names == bundle.names and strongest(again) == strongest(bundle)
+        assert strongest(load_bundle(spark, path)) == strongest(bundle)
+        codes = spark.read.parquet(f"{again.path}/topic_codes").where("matched").collect()
+        assert sorted(r["code"] for r in codes) == sorted(r["new_topic"] for r in codes) == [0, 1, 2]
+        moved += any(r["code"] != r["new_topic"] for r in codes)
+    assert moved
+
+
+def test_retrained_corpus_model(spark, data_root):
+    rows = news.retrain_stable_topics(spark, f"{data_root}/sf0.001").collect()
+    assert len(rows) == 49 and all(0 < r["similarity"] <= 1 + 1e-9 for r in rows)
+    table = np.zeros((7, 7))
+    for r in rows:
+        table[r["code"], r["new_topic"]] = r["similarity"]
+    best = max(sum(table[i, p] for i, p in enumerate(order)) for order in itertools.permutations(range(7)))
+    assert sum(r["similarity"] for r in rows if r["matched"]) == pytest.approx(best, abs=1e-9)

@@ -8,8 +8,10 @@ not bounded by driver memory.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +56,6 @@ def topic_term_weights(spark: SparkSession, model: LocalLDAModel) -> DataFrame:
     The matrix has k x width cells and is already held by the driver as part
     of the model.
     """
-    import numpy as np
     import pandas as pd
 
     values = model.topicsMatrix().toArray()  # width x k
@@ -86,3 +87,53 @@ def describe_topics(model: LocalLDAModel, n_terms: int = 5) -> DataFrame:
 def dist_array(dist_vec_col: str = "dist_vec") -> "F.Column":
     """The topic distribution vector as ``array<double>``."""
     return vector_to_array(F.col(dist_vec_col))
+
+
+def topic_similarity(old: LocalLDAModel, new: LocalLDAModel) -> np.ndarray:
+    """Cosine of the bucket weights of every old topic (row) and new topic (column)."""
+    sides = [model.topicsMatrix().toArray() for model in (old, new)]
+    first, second = (side / np.linalg.norm(side, axis=0) for side in sides)
+    return first.T @ second
+
+
+def best_matching(similarity: np.ndarray) -> list[int]:
+    """The column for each row, no column twice, so that the matched values have the greatest possible sum.
+
+    Rows are placed one by one. A new row takes the column that costs the total
+    least, counting what it costs to move the rows that have to make way.
+    """
+    k = len(similarity)
+    cost = similarity.max(initial=0.0) - similarity
+    row_price, column_price = np.zeros(k), np.zeros(k)
+    owner = [-1] * k
+    for newcomer in range(k):
+        distance, came_from, settled = np.full(k, np.inf), [-1] * k, np.zeros(k, bool)
+        row, column, reached = newcomer, -1, 0.0
+        visited = []
+        while row >= 0:
+            visited.append((row, reached))
+            way = reached + cost[row] - row_price[row] - column_price
+            for c in np.flatnonzero(~settled & (way < distance)):
+                distance[c], came_from[c] = way[c], column
+            column = int(np.argmin(np.where(settled, np.inf, distance)))
+            reached, settled[column] = distance[column], True
+            row = owner[column]
+        for r, at in visited:
+            row_price[r] += reached - at
+        column_price[settled] -= reached - distance[settled]
+        while column >= 0:
+            before = came_from[column]
+            owner[column] = owner[before] if before >= 0 else newcomer
+            column = before
+    return [owner.index(row) for row in range(k)]
+
+
+def reordered(spark: SparkSession, model: LocalLDAModel, order: list[int], path: str) -> LocalLDAModel:
+    """The model with its topics in another order, saved in ``path``: topic ``order[i]`` comes to place ``i``."""
+    model.write().overwrite().save(path)
+    saved = spark.read.parquet(f"{path}/data")
+    row = saved.first().asDict()
+    weights, concentration = row["topicsMatrix"].toArray()[:, order], row["docConcentration"].toArray()[order]
+    row |= {"topicsMatrix": DenseMatrix(*weights.shape, weights.ravel("F")), "docConcentration": DenseVector(concentration)}
+    spark.createDataFrame([tuple(row.values())], saved.schema).coalesce(1).write.mode("overwrite").parquet(f"{path}/data")
+    return LocalLDAModel.load(path)

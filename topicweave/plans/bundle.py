@@ -9,6 +9,7 @@ two models, and a run that fails leaves the bundle before it in use:
 * ``topic_names/`` one ``(code, name)`` row per topic.
 * ``lexicon/``    the segmenter dictionary used for unspaced text (optional).
 * ``meta/``       width, topic count, training counts and evaluation figures.
+* ``topic_codes/`` how topics were matched with those of an older model, if they were.
 * ``quarantine/`` training rows whose label is not a number.
 
 ``published/`` beside these folders lists the finished runs; the last one counts.
@@ -21,6 +22,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
@@ -129,6 +131,7 @@ def train_bundle(
     num_partitions: int | None = None,
     key_cols: tuple = ("doc_id", "crawled_at"),
     trained_on: str = "",
+    continues: LocalLDAModel | None = None,
 ) -> tuple[TopicBundle, DataFrame]:
     """Fit tokenizer, idf and LDA on the labeled rows of ``corpus`` and name the topics.
 
@@ -139,6 +142,10 @@ def train_bundle(
     shuffle partitions) and sorted within partitions, so the same data and
     settings give the same model however the input files are laid out.
 
+    With ``continues``, a model trained before, each topic takes the code of the
+    old topic that it is most like, so codes that are stored elsewhere keep their
+    meaning. The table ``topic_codes`` of the bundle says how they were matched.
+
     ``trained_on`` names the state of the input, for callers that retrain when
     it changes. Returns the bundle and its ``(code, name)`` table.
     """
@@ -167,6 +174,9 @@ def train_bundle(
             seed=seed,
         ).fit(feats)
         steps.done("topic model fit")
+        if continues is not None:
+            lda_model = _continued(spark, continues, lda_model, path)
+            steps.done("topic codes")
         pipeline = PipelineModel(stages=[tokenizer, hashing, idf_model, lda_model])
         pipeline.write().overwrite().save(f"{path}/pipeline")
         steps.done("pipeline save")
@@ -213,6 +223,15 @@ def train_bundle(
     return bundle, spark.read.parquet(f"{path}/topic_names")
 
 
+def _continued(spark: SparkSession, old: LocalLDAModel, new: LocalLDAModel, path: str) -> LocalLDAModel:
+    """The new model with its topics in the order of the old ones that they continue."""
+    similarity = topics.topic_similarity(old, new)
+    order = topics.best_matching(similarity)
+    rows = [(code, topic, float(s), order[code] == topic) for (code, topic), s in np.ndenumerate(similarity)]
+    spark.createDataFrame(rows, "code int, new_topic int, similarity double, matched boolean").coalesce(1).write.parquet(f"{path}/topic_codes")
+    return topics.reordered(spark, new, order, f"{path}/topic_model")
+
+
 def total_weight(feats: DataFrame, col: str = "tfidf") -> float:
     """Sum of all feature values of a corpus (the denominator of log perplexity).
 

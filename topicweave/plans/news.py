@@ -66,6 +66,27 @@ def train_named_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return names
 
 
+def retrain_stable_topics(spark: SparkSession, data_dir: str, seed: int = 1, path: str | None = None) -> DataFrame:
+    """Train the topic model again, with each topic under the code of the old topic that it continues.
+
+    Returns ``code, new_topic, similarity, matched`` for every pair of an old code and a
+    topic of the new model. The new bundle goes to ``path`` (by default a folder of its own);
+    with :func:`bundle_path` it takes the place of the old one once it is complete.
+    """
+    old = ensure_bundle(spark, data_dir)
+    new, _ = train_bundle(
+        spark,
+        read_corpus(spark, data_dir),
+        read_table(spark, data_dir, "tag_names"),
+        path or output_dir(spark, data_dir, "retrained_bundle"),
+        lexicon=read_table(spark, data_dir, "lexicon_words"),
+        seed=seed,
+        trained_on=training_state(spark, data_dir),
+        continues=old.lda,
+    )
+    return spark.read.parquet(f"{new.path}/topic_codes")
+
+
 def training_state(spark: SparkSession, data_dir: str, tables: tuple = ("news_docs", "tag_names", "lexicon_words")) -> str:
     """A digest of the files that a model is trained on: their names, sizes and times of change."""
     file = ["_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time"]
