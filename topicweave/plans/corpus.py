@@ -86,10 +86,14 @@ def keyed_sample_threshold(fraction: float) -> int:
     return int(math.ceil(fraction * 2**32))
 
 
+def key_hash(key: str) -> Column:
+    """The first 32 bits of the MD5 digest of a key written in decimal."""
+    return F.conv(F.substring(F.md5(F.col(key).cast("string")), 1, 8), 16, 10).cast("bigint")
+
+
 def in_keyed_sample(key: str, fraction: float) -> Column:
-    """True for the keys of a repeatable sample: MD5(decimal key)'s first 32 bits fall below ``fraction * 2^32``."""
-    h = F.conv(F.substring(F.md5(F.col(key).cast("string")), 1, 8), 16, 10).cast("bigint")
-    return F.coalesce(h < F.lit(keyed_sample_threshold(fraction)), F.lit(False))
+    """True for the keys of a repeatable sample: those whose :func:`key_hash` falls below ``fraction * 2^32``."""
+    return F.coalesce(key_hash(key) < F.lit(keyed_sample_threshold(fraction)), F.lit(False))
 
 
 def sample_rows_keyed(spark: SparkSession, data_dir: str, fraction: float = 0.3) -> DataFrame:
@@ -108,7 +112,7 @@ def sample_rows_keyed(spark: SparkSession, data_dir: str, fraction: float = 0.3)
 ROWS_PER_LABEL_NAME_SQL = """
 SELECT t.name AS name, count(*) AS n
 FROM (
-  SELECT CASE WHEN trim(tag) RLIKE '^[0-9]+$' THEN try_cast(trim(tag) AS INT) END AS code
+  SELECT CASE WHEN trim(tag) RLIKE '^[0-9]+\\\\z' THEN try_cast(trim(tag) AS INT) END AS code
   FROM news_docs
 ) d
 LEFT JOIN tag_names t ON d.code = t._id

@@ -8,13 +8,18 @@ file export or on a live collection connector.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from topicweave.functions.vectors import dense_vector
 from topicweave.operators.ranking import global_rank
 from topicweave.sources.collection import append_collection, read_collection
-from topicweave.session import fresh_dir
+from topicweave.session import cut_lineage, fresh_dir
 
 
 def articles(spark: SparkSession, data_dir: str, source: dict | None = None) -> DataFrame:
@@ -126,13 +131,18 @@ def join_strings(spark: SparkSession, data_dir: str, source: dict | None = None)
     return articles(spark, data_dir, source).select(oid().alias("oid"), F.trim(joined).alias("tags"))
 
 
+def distinct_tags() -> Column:
+    """A document's tags, each once, without regard to case and outer spaces."""
+    return F.array_distinct(F.filter(F.transform("tag", lambda t: F.lower(F.trim(t))), lambda t: t != ""))
+
+
 def tag_score_report(spark: SparkSession, data_dir: str, source: dict | None = None) -> DataFrame:
     """``tag, n_docs, n_scored, mean_score, best_oid``: per tag its documents, their average score and the best one.
 
     Tags count once per document, without regard to case and outer spaces. A
     document's average leaves out missing scores; ties for the best go to the smaller oid.
     """
-    tags = F.array_distinct(F.filter(F.transform("tag", lambda t: F.lower(F.trim(t))), lambda t: t != ""))
+    tags = distinct_tags()
     scores = F.filter("score", lambda s: s.isNotNull())
     mean = F.try_divide(F.aggregate(scores, F.lit(0.0), lambda a, s: a + s), F.size(scores))
     docs = articles(spark, data_dir, source).select(F.explode(tags).alias("tag"), mean.alias("mean"), oid().alias("oid"))
@@ -145,6 +155,65 @@ def tag_score_report(spark: SparkSession, data_dir: str, source: dict | None = N
     )
 
 
+def tag_rules(spark: SparkSession, data_dir: str, one_in: int = 200, min_docs: int = 2, source: dict | None = None) -> DataFrame:
+    """``given, tag, n, support, confidence, lift``: tags that go together, and how strongly some suggest another.
+
+    Sets of tags count if at least ``min_docs`` documents, and one in ``one_in`` of
+    those with tags, carry all of them; each gives one row per tag in it. Frequent
+    sets are grown from a shared prefix tree, so no other combinations are tried.
+    """
+    docs = articles(spark, data_dir, source).select(distinct_tags().alias("tags")).where(F.size("tags") > 0).persist()
+    try:
+        n_docs = docs.count()
+        least = max(min_docs, -(-n_docs // one_in))
+        # Half a document below the limit, so that rounding can't move it.
+        model = FPGrowth(itemsCol="tags", minSupport=min(1.0, (least - 0.5) / max(n_docs, 1)), minConfidence=0.0).fit(docs)
+        rules = cut_lineage(model.associationRules)
+    finally:
+        docs.unpersist()
+    return rules.select(
+        F.array_sort("antecedent").alias("given"),
+        F.col("consequent")[0].alias("tag"),
+        F.round(F.col("support") * n_docs).cast("bigint").alias("n"),
+        "support",
+        "confidence",
+        "lift",
+    )
+
+
+@F.pandas_udf(StringType())
+def _folded(names: pd.Series) -> pd.Series:
+    """Names in lower case and without accents."""
+    return names.map(lambda name: "".join(c for c in unicodedata.normalize("NFD", name.lower()) if unicodedata.category(c) != "Mn"))
+
+
+def match_author_names(spark: SparkSession, data_dir: str, source: dict | None = None) -> DataFrame:
+    """``name_a, name_b, distance, n_a, n_b``: author names that are probably spellings of the same name.
+
+    Their distance is 0 if they differ in case and accents only, and 1 if one
+    further character is replaced, missing or added. Names are not compared with
+    all others: two that differ in one character are equal once the character at
+    that place is taken out of both, or out of the longer one.
+    """
+    names = articles(spark, data_dir, source).where("name IS NOT NULL").groupBy("name").agg(F.count(F.lit(1)).alias("n"))
+    folded = cut_lineage(names.withColumn("folded", _folded("name")))
+    forms = folded.select("folded").distinct()
+    without = F.transform(
+        F.sequence(F.lit(1), F.length("folded")),
+        lambda i: F.struct(i.alias("place"), F.concat(F.substring("folded", F.lit(1), i - 1), F.substring("folded", i + 1, F.length("folded"))).alias("rest")),
+    )
+    shorter = cut_lineage(forms.where("folded != ''").select("folded", F.inline(without)))
+    one, other = shorter.select(F.col("folded").alias("a"), "place", "rest"), shorter.select(F.col("folded").alias("b"), "place", "rest")
+    replaced = one.join(other, ["place", "rest"]).where("a < b").select("a", "b")
+    added = shorter.select(F.col("folded").alias("b"), F.col("rest").alias("a")).distinct().join(forms.select(F.col("folded").alias("a")), "a").select("a", "b")
+    pairs = replaced.unionByName(added).withColumn("distance", F.lit(1)).unionByName(forms.select(F.col("folded").alias("a"), F.col("folded").alias("b"), F.lit(0).alias("distance")))
+
+    first, second = (folded.select(F.col("folded").alias(k), F.struct("name", "n").alias(f"name_{k}")) for k in "ab")
+    both = pairs.join(first, "a").join(second, "b").where((F.col("distance") == 1) | (F.col("name_a.name") < F.col("name_b.name")))
+    low, high = F.least("name_a", "name_b"), F.greatest("name_a", "name_b")
+    return both.select(low["name"].alias("name_a"), high["name"].alias("name_b"), "distance", low["n"].alias("n_a"), high["n"].alias("n_b"))
+
+
 def flat_documents(df: DataFrame) -> DataFrame:
     """``oid, name, age, tag, score``: documents with the object id flattened to text."""
     return df.select(oid().alias("oid"), "name", "age", "tag", "score")

@@ -11,14 +11,15 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IndexToString
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicweave.operators import features, topics
 from topicweave.plans.bundle import total_weight, training_counts, training_rows
-from topicweave.plans.corpus import in_keyed_sample
+from topicweave.plans.corpus import in_keyed_sample, key_hash
 from topicweave.plans.news import DOC_KEY, distinct_documents, read_corpus
-from topicweave.session import output_dir, read_table
+from topicweave.session import cut_lineage, output_dir, read_table
 
 
 def compare_topic_counts(spark: SparkSession, data_dir: str, counts: tuple = (5, 7, 10, 12, 15), held_out: float = 0.3) -> DataFrame:
@@ -75,6 +76,37 @@ def fit_tag_classifier(labeled: DataFrame, width: int = features.DEFAULT_WIDTH)
     return PipelineModel(stages=[tokenizer, hashing, idf, model, to_code])
 
 
+def _labeled(spark: SparkSession, data_dir: str, tags: DataFrame) -> DataFrame:
+    """News with a code that has a tag name."""
+    rows = training_rows(read_corpus(spark, data_dir)).withColumnRenamed("label", "code")
+    return rows.join(tags.select("code"), "code", "left_semi").select(*DOC_KEY, "code", "text")
+
+
+def find_mislabeled_news(spark: SparkSession, data_dir: str, parts: int = 5) -> DataFrame:
+    """``doc_id, crawled_at, code, predicted, margin``: news whose tag is probably wrong.
+
+    The news is cut into ``parts`` by a hash of ``doc_id``, and each is judged by a
+    classifier trained on the others, which saw no crawl of the same items. ``margin``
+    is how much more probable the predicted code is, as the logarithm of their
+    ratio; null if no training document has the code.
+    """
+    tags = read_table(spark, data_dir, "tag_names").select(F.col("_id").cast("int").alias("code"))
+    docs = cut_lineage(distinct_documents(_labeled(spark, data_dir, tags)).withColumn("part", key_hash("doc_id") % parts))
+    found = spark.createDataFrame([], "doc_id bigint, crawled_at timestamp_ntz, code int, predicted int, margin double")
+    for part in range(parts):
+        seen, judged = docs.where(F.col("part") != part), docs.where(F.col("part") == part)
+        if seen.isEmpty():
+            continue
+        model = fit_tag_classifier(seen)
+        codes = F.array(*[F.lit(int(c)) for c in model.stages[-1].getLabels()])
+        scored = model.transform(judged).where(F.size("tokens") > 0).withColumn("scores", vector_to_array("rawPrediction"))
+        own = F.get("scores", F.nullif(F.array_position(codes, F.col("code")), F.lit(0)).cast("int") - 1)
+        predicted = F.col("predicted").cast("int").alias("predicted")
+        wrong = scored.select(*DOC_KEY, "code", predicted, (F.array_max("scores") - own).alias("margin")).where("code != predicted")
+        found = found.unionByName(wrong)
+    return found
+
+
 def train_tag_classifier(spark: SparkSession, data_dir: str, held_out: float = 0.3) -> DataFrame:
     """``code, name, n, n_predicted, n_correct, precision, recall``: how well a saved classifier tags held-out news.
 
@@ -82,8 +114,7 @@ def train_tag_classifier(spark: SparkSession, data_dir: str, held_out: float = 0
     this input's outputs; a new run replaces it.
     """
     tags = read_table(spark, data_dir, "tag_names").select(F.col("_id").cast("int").alias("code"), "name")
-    rows = training_rows(read_corpus(spark, data_dir)).withColumnRenamed("label", "code")
-    named = rows.join(tags.select("code"), "code", "left_semi").select(*DOC_KEY, "code", "text")
+    named = _labeled(spark, data_dir, tags)
     held = in_keyed_sample("doc_id", held_out)
 
     path = output_dir(spark, data_dir, "tag_classifier")
