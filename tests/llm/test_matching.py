@@ -1,5 +1,6 @@
 """Benchmark passages, licences and fingerprints against brute-force versions."""
 
+import random
 import re
 
 import pytest
@@ -81,23 +82,66 @@ def test_licences(spark, odd_docs, no_docs):
     assert license_scan.licences(no_docs).count() == 0
 
 
-def test_licence_likeness_is_the_dice_coefficient(corpus):
-    def pairs(t):
-        w = "".join(c if c.isalnum() else " " for c in t.lower()).split()
+def test_licences_that_share_their_line(spark):
+    by_name = {}
+    for name, text in license_scan.TEMPLATES:
+        by_name.setdefault(name, []).append(text)
+    conditions = re.split("(?= [12][.] )", by_name["BSD-2-Clause"][0])
+    docs = [
+        (1, "This project is released under the MIT License.", ["MIT"]),
+        (2, "Copyright 2024 Jane Doe. Released under the MIT License.", ["MIT"]),
+        (3, "Copyright 2020 Jane Doe\n\n" + "\n\n".join(conditions), ["BSD-2-Clause"]),
+        (4, "MIT License. " + by_name["MIT"][-1] + " THE SOFTWARE IS PROVIDED AS IS. " + prose(8, 300), ["MIT"]),
+        *[(10 + i, f"{prose(i, 9)} {text} {prose(i + 50, 20)}", [name]) for i, (name, text) in enumerate(license_scan.TEMPLATES)],
+        (5, "He was released under the terms of his parole, with a driving license from MIT.", []),
+    ]
+    found = license_scan.licences(spark.createDataFrame([d[:2] for d in docs], "doc_id long, text string"))
+    assert {r["doc_id"]: [x["licence"] for x in r["licences"]] for r in found.collect()} == {i: names for i, _, names in docs}
+
+
+def test_licence_likeness_is_the_dice_coefficient(spark, corpus):
+    """Lines, paragraphs, whole texts, and all stretches of a template's length."""
+
+    def words(t):
+        return "".join(c if c.isalnum() else " " for c in t.lower()).split()
+
+    def pairs(w):
         return {*zip(w, w[1:])}
 
-    known = [(n, pairs(t)) for n, t in license_scan.TEMPLATES]
-    want = {}
-    for r in corpus.collect():
-        best = {}
-        for part in (r["text"] or "").split("\n"):
-            p = pairs(part)
-            for name, t in known:
-                if p and (d := 2 * len(p & t) / (len(p) + len(t))) >= 0.8:
-                    best[name] = max(d, best.get(name, 0))
-        want[r["doc_id"]] = best
-    got = {r["doc_id"]: {x["licence"]: x["likeness"] for x in r["licences"]} for r in license_scan.licences(corpus).collect()}
-    assert got == want and any(want.values())
+    known = [(n, words(t), tuple(license_scan.NAMED_BY.get(n, "").split())) for n, t in license_scan.TEMPLATES]
+    known = [(n, len(w), pairs(w), by) for n, w, by in known]
+    # Notices made up for the test: words left out, added and changed, within and across lines.
+    r, planted = random.Random(9), []
+    for i in range(120):
+        w = re.split("( )", r.choice(license_scan.TEMPLATES)[1])
+        for _ in range(r.randrange(4)):
+            w[r.randrange(0, len(w), 2)] = r.choice(["", "new words", "x", "\n", "\n\n"])
+        planted.append((-i, prose(i, 5) + r.choice([" ", "\n", "\n\n"]) + "".join(w) + r.choice([" ", "\n"]) + prose(i + 1, 6)))
+    docs = corpus.select("doc_id", "text").unionByName(spark.createDataFrame(planted, "doc_id long, text string"))
+    exact, least = {}, {}
+    for d, text in docs.collect():
+        text = text or ""
+        parts = [pairs(words(p)) for p in [*text.split("\n"), *re.split(r"\n\s*\n", text), text]]
+        every, best, stretched = words(text), {}, {}
+        shared = pairs(every)
+        for name, size, t, by in known:
+            if 3 * len(shared & t) < 2 * len(t) - 1e-9:
+                continue
+            likeness = [2 * len(p & t) / (len(p) + len(t)) for p in parts if not by or by in p]
+            stretches = [pairs(every[i : i + size]) for i in range(max(1, len(every) - size + 1))]
+            stretches = [2 * len(p & t) / (len(p) + len(t)) for p in stretches if not by or by in p]
+            for found, values in ((best, likeness), (stretched, likeness + stretches)):
+                if max(values, default=0) >= 0.8:
+                    found[name] = max(max(values), found.get(name, 0))
+        least[d], exact[d] = best, stretched
+    got = {r["doc_id"]: {x["licence"]: x["likeness"] for x in r["licences"]} for r in license_scan.licences(docs).collect()}
+    assert got.keys() == exact.keys()
+    for d, found in got.items():
+        # A stretch is compared where a telling pair stands at its place; a better one may begin a word beside it.
+        assert least[d].keys() <= found.keys() <= exact[d].keys()
+        assert all(least[d].get(n, 0) <= x <= exact[d][n] for n, x in found.items())
+    missed = sum(len(exact[d].keys() - got[d].keys()) for d in got)
+    assert missed <= 0.02 * sum(map(len, exact.values())) and sum(map(len, exact.values())) > 100
 
 
 @pytest.mark.parametrize("gram,window", [(12, 40), (3, 4), (1, 1), (5, 2)])
