@@ -144,3 +144,26 @@ def test_chat_windows_round_trip(spark, budget):
         assert w["n_tokens"] <= budget or single
     assert windows.filter("conv_id = 4").count() > 3
     assert chat_format.chat_windows(turns.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("budget", [60, 256, 1024])
+def test_chat_windows_keep_to_their_budget(spark, budget):
+    """Made-up conversations with short, long and very long turns."""
+    r = random.Random(budget)
+    rows = []
+    for c in range(60):
+        if c % 2:
+            rows.append((c, 0, "system", "s " * r.choice([3, budget // 4, budget // 2, budget])))
+        rows += [(c, i, r.choice(["user", "assistant"]), "w " * int(r.choice([3, 10, budget / 5, budget / 3, budget * 0.88]))) for i in range(1, 25)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    tokens, repeated = [], 0
+    for w in chat_format.chat_windows(turns, budget=budget).collect():
+        # Every turn is its words and four more.
+        shown = [len(t.split("|>\n")[1].split()) + 4 for t in w["text"].split("<|end|>\n")[:-1]]
+        new = w["text"][w["new_from"] :].count("<|end|>\n")
+        assert w["n_tokens"] == sum(shown)
+        system = shown[0] if w["text"].startswith("<|system|>") and len(shown) > new else 0
+        assert w["n_tokens"] <= budget or new == 1 and sum(shown[:-1]) == system
+        tokens.append(w["n_tokens"])
+        repeated += len(shown) - new - (system > 0)
+    assert repeated > 100 and sum(tokens) > 0.3 * budget * len(tokens)

@@ -38,10 +38,11 @@ def chat_windows(turns: DataFrame, budget: int = 1024, history: int = 2) -> Data
     """Training windows over conversations.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns
-    are ignored. New turns take up to half the ``budget`` of tokens, and up to
-    ``history`` earlier turns a quarter; the rest is for the system turn. A turn
-    of over a quarter stands alone and is never cut, so a window goes over the
-    budget only if a single turn is too long. Tokens are counted as words and
+    are ignored. New turns take up to half the ``budget`` of tokens, or what the
+    system turn leaves of it if that is less. Up to ``history`` earlier turns take
+    what is left then, but a quarter at most. A turn that is long for new turns
+    stands alone and is never cut, so a window goes over the budget only if its
+    system turn and one new turn do so alone. Tokens are counted as words and
     punctuation marks.
 
     Returns one row per window: ``conv_id``, ``first_turn`` (place of its first
@@ -60,14 +61,18 @@ def chat_windows(turns: DataFrame, budget: int = 1024, history: int = 2) -> Data
     rows = rows.withColumn("tokens", F.regexp_count("text", F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]")) + 4)
     rows = rows.withColumn("piece", F.struct(F.row_number().over(order).alias("place"), "role", "text", "tokens"))
     quarter = budget // 4
-    long = (F.col("tokens") > quarter).cast("int")
+    rows = rows.withColumn("head", F.first("piece").over(order))
+    system_tokens = F.when(F.col("head.role") == "system", F.col("head.tokens")).otherwise(0)
+    # A span has less than twice as many tokens as a part of the prefix sums.
+    room = F.greatest(F.least(F.lit(quarter), F.floor((budget - system_tokens) / 2)), F.lit(1))
+    long = (F.col("tokens") > room).cast("int")
     rows = rows.select(
         "conv_id",
         "piece",
-        F.first("piece").over(order).alias("head"),
+        "head",
         F.array(*[F.lag("piece", k).over(order) for k in range(1, history + 1)]).alias("earlier"),
-        # A new span begins where the prefix sum enters the next quarter, and around long turns.
-        F.floor(F.coalesce(F.sum("tokens").over(before), F.lit(0)) / quarter).alias("part"),
+        # A new span begins where the prefix sum enters the next part, and around long turns.
+        F.floor(F.coalesce(F.sum("tokens").over(before), F.lit(0)) / room).alias("part"),
         (F.sum(long).over(order.rowsBetween(Window.unboundedPreceding, 0)) + F.coalesce(F.sum(long).over(before), F.lit(0))).alias("around"),
     )
     windows = rows.groupBy("conv_id", "part", "around").agg(
@@ -75,12 +80,14 @@ def chat_windows(turns: DataFrame, budget: int = 1024, history: int = 2) -> Data
     )
     system = F.when((F.col("old.head.role") == "system") & (F.col("new")[0]["place"] > 1), F.array("old.head")).otherwise(F.slice("new", 1, 0))
     own_head = F.col("old.head.role") == "system"
+    taken = F.aggregate(F.concat(system, "new"), F.lit(0).cast("long"), lambda n, t: n + t["tokens"])
+    left = F.least(F.lit(quarter), budget - taken)
     fits = F.aggregate(
         F.filter("old.earlier", lambda t: t.isNotNull() & ~(own_head & (t["place"] == 1))),
         F.struct(F.lit(0).cast("long").alias("tokens"), F.slice("new", 1, 0).alias("kept")),
         lambda s, t: F.struct(
             (s["tokens"] + t["tokens"]).alias("tokens"),
-            F.when(s["tokens"] + t["tokens"] <= quarter, F.concat(F.array(t), s["kept"])).otherwise(s["kept"]).alias("kept"),
+            F.when(s["tokens"] + t["tokens"] <= left, F.concat(F.array(t), s["kept"])).otherwise(s["kept"]).alias("kept"),
         ),
         lambda s: s["kept"],
     )
