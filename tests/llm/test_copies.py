@@ -179,3 +179,33 @@ def test_line_dedup_keeps_every_row(request, table):
     got = line_dedup.without_repeated_lines(docs)
     assert got.count() == docs.count()
     assert all(sum(s["end"] - s["start"] for s in r["runs"]) == r["n_removed"] <= r["n_lines"] for r in got.collect())
+
+
+def test_ids_of_any_type_or_none(spark):
+    """Made-up web addresses as ids sort as text; of copies without an id one stays."""
+    text, other = prose(21, 80), prose(22, 80)
+    docs = [("https://b.example/2", text), ("https://a.example/1", text), (None, other), (None, other), (None, other), ("9", "own words"), ("10", None)]
+    df = spark.createDataFrame(docs, "doc_id string, text string").repartition(3)
+    before = spark.sql("SHOW TABLES").count()
+    got = rows(line_dedup.without_repeated_lines(df), "doc_id", "text")
+    assert got == sorted([("https://b.example/2", ""), ("https://a.example/1", text), (None, other), (None, ""), (None, ""), ("9", "own words"), ("10", None)], key=str)
+    want = [(d, *x) for (d, _), x in zip(docs, passages_by_hand([t for _, t in docs], 35))]
+    assert rows(substring_dedup.without_repeated_passages(df), "doc_id", "n_words", "n_removed", "text") == sorted(want, key=str)
+    assert spark.sql("SHOW TABLES").count() == before
+
+
+def test_a_very_frequent_run_is_split_between_tasks(spark):
+    """The join that finds later places reads its smaller side from files, so Spark may split the larger one."""
+    docs = spark.range(400).selectExpr("id AS doc_id", "concat('one\ntwo\n', id) AS text")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1000"}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        ranks = line_dedup.line_ranks(line_dedup._named(docs), 100).repartition(8)
+        later = line_dedup._later(ranks, 1)
+        assert later.count() == 2 * 399
+        later.collect()
+        assert "skew=true" in later._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k in settings:
+            spark.conf.unset(k)

@@ -21,17 +21,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicweave.llm.tables import stored
+from topicweave.llm.tables import ordered_id, stored
 from topicweave.operators.ranking import global_rank
 
 # Bytes from which a line is long: some 17 English words, or 33 Chinese characters.
 LONG_LINE = 100
-# A document is named by its id and a hash of its text.
-_DOC = ["doc", "fp"]
+# A document is named by its id, a hash of its text, and a number if it has no id.
+_DOC = ["doc", "fp", "copy"]
 
 
-def _doc_key(docs: DataFrame) -> list[Column]:
-    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("fp")]
+def _named(docs: DataFrame) -> DataFrame:
+    """``docs`` with the columns that name a document."""
+    has_id = F.col("doc_id").isNotNull()
+    unnamed = stored(docs.filter(~has_id).withColumn("copy", F.monotonically_increasing_id() + 1), "documents_without_id")
+    named = docs.filter(has_id).withColumn("copy", F.lit(0).cast("long")).unionByName(unnamed)
+    return named.withColumns({"doc": ordered_id(docs), "fp": F.xxhash64(F.coalesce("text", F.lit("")))})
 
 
 def _ranked(suffixes: DataFrame, *names: str) -> DataFrame:
@@ -43,16 +47,16 @@ def _ranked(suffixes: DataFrame, *names: str) -> DataFrame:
 
 
 def line_ranks(docs: DataFrame, long_line: int) -> DataFrame:
-    """(doc, fp, line, single, rank): the lines that occur more than once. ``single`` ones are long or a whole text."""
+    """(doc, fp, copy, line, single, rank): the lines that occur more than once. ``single`` ones are long or a whole text."""
     filled = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
-    lines = docs.select(*_doc_key(docs), "text").distinct().select(*_DOC, (F.size(filled) == 1).alias("whole"), F.posexplode(filled).alias("line", "text"))
+    lines = docs.select(*_DOC, "text").distinct().select(*_DOC, (F.size(filled) == 1).alias("whole"), F.posexplode(filled).alias("line", "text"))
     single = F.col("whole") | (F.octet_length("text") >= long_line)
     # Two independent 64-bit hashes are a line's id.
     return _ranked(lines.select(*_DOC, "line", single.alias("single"), F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b")), "a", "b")
 
 
 def run_ranks(lines: DataFrame, min_lines: int) -> DataFrame:
-    """(doc, fp, line, rank): the lines where a run of ``min_lines`` lines starts that starts elsewhere too.
+    """(doc, fp, copy, line, rank): the lines where a run of ``min_lines`` lines starts that starts elsewhere too.
 
     ``lines`` has the ranks of single lines. Equal runs have equal ranks, and
     ranks follow the order of the suffix array.
@@ -71,9 +75,11 @@ def _last(found: Column) -> Column:
 
 
 def _later(ranks: DataFrame, length: int, goes: Column | None = None) -> DataFrame:
-    """(doc, fp, span): the places of runs of ``length`` lines that an earlier place has, if ``goes`` holds for them."""
+    """(doc, fp, copy, span): the places of runs of ``length`` lines that an earlier place has, if ``goes`` holds for them."""
     goes = F.lit(True) if goes is None else goes
+    # Stored, so that Spark can split the rows of a very frequent run between tasks when it joins them.
     first = ranks.groupBy("rank").agg(F.min(F.struct(*_DOC, "line")).alias("first"), F.max(goes).alias("any")).filter("any")
+    first = stored(first, "first_places")
     later = ranks.filter(goes).join(first, "rank").filter(F.struct(*_DOC, "line") != F.col("first"))
     return later.select(*_DOC, F.struct(F.col("line").alias("start"), (F.col("line") + length).alias("end")).alias("span"))
 
@@ -90,10 +96,12 @@ def without_repeated_lines(docs: DataFrame, min_lines: int = 2, long_line: int =
     ``text``, the kept lines.
 
     A null text has no lines and stays null; a null ``doc_id`` comes before all
-    others. Rows with the same id and text are one document given twice, and get
-    the same result. An empty table gives an empty result.
+    others, which may be of any type. Rows with the same id and text are one
+    document given twice, and get the same result; rows without an id are
+    documents of their own. An empty table gives an empty result.
     """
-    lines = line_ranks(docs.select("doc_id", "text"), long_line)
+    docs = _named(docs.select("doc_id", "text"))
+    lines = line_ranks(docs, long_line)
     later = _later(run_ranks(lines, min_lines), min_lines).unionByName(_later(lines, 1, F.col("single")))
     spans = later.groupBy(*_DOC).agg(F.array_sort(F.collect_set("span")).alias("spans"))
     span = "struct<start:int,end:int>"
@@ -110,7 +118,7 @@ def without_repeated_lines(docs: DataFrame, min_lines: int = 2, long_line: int =
         ).otherwise(F.concat(found, F.array(s.cast(span)))),
     )
     runs = spans.select(*_DOC, runs.alias("runs"))
-    rows = docs.select("doc_id", "text", *_doc_key(docs)).join(runs, _DOC, "left")
+    rows = docs.join(runs, _DOC, "left")
     rows = rows.withColumn("runs", F.coalesce("runs", F.expr(f"CAST(array() AS array<{span}>)")))
     filled = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: F.trim(x) != "")
     # Each line with the number of lines before it that are not blank.

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from topicweave.llm.spans import Words, mixed
 from topicweave.llm.tables import stored_by_key
@@ -160,13 +161,14 @@ def without_repeated_passages(docs: DataFrame, window: int = 35, first_length: i
 
     Every copy of a passage is removed, the first one too, also inside one
     text. Windows are judged on the input. A null text has no words. Rows may
-    repeat and ``doc_id`` may be null or repeated: each row counts as a text of
+    repeat, and ``doc_id`` may be null, repeated or of any type: each row counts as a text of
     its own. An empty table gives an empty result.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
+    whole = isinstance(docs.schema["doc_id"].dataType, IntegralType)
+    number = F.col("doc_id").cast("long") if whole else F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id"))
     texts = stored_by_key(
-        docs.select("doc_id", text.alias("text"), F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(text)).alias("doc"),
-                    F.hash(text).alias("fp")),
+        docs.select("doc_id", text.alias("text"), F.coalesce(number, F.xxhash64(text)).alias("doc"), F.hash(text).alias("fp")),
         "texts", "doc", "fp",
     )
     active, before = texts.select("doc", "fp", "text"), None

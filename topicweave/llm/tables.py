@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from topicweave.session import fresh_dir
 
@@ -35,7 +36,16 @@ def stored_by_key(df: DataFrame, name: str, *keys: str) -> DataFrame:
         .option("path", fresh_dir(spark, name))
         .saveAsTable(table)
     )
-    return spark.table(table)
+    found = spark.table(table)
+    # The files stay, and so does what this DataFrame knows of them.
+    spark.sql(f"DROP TABLE {table}")
+    return found
+
+
+def ordered_id(docs: DataFrame, column: str = "doc_id") -> Column:
+    """An id that is never null and sorts like ``column``, which may be of any type; null comes first."""
+    whole = isinstance(docs.schema[column].dataType, IntegralType)
+    return F.coalesce(F.col(column).cast("long"), F.lit(-(2**63))) if whole else F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
 def numbered(df: DataFrame, keys: list[str], order: list[str | Column], name: str) -> DataFrame:
