@@ -39,7 +39,8 @@ def extract_keywords(spark: SparkSession, data_dir: str, n: int = 10) -> DataFra
     words = items.select("doc_id", F.explode(spoken_words("text")).alias("word"))
     # Both the weights and the document frequencies need these counts; texts are read for them once.
     counts = cut_lineage(words.groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("tf")))
-    df = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    # Stored as well, so that Spark can split the rows of a very frequent word between tasks when it joins them.
+    df = cut_lineage(counts.groupBy("word").agg(F.count(F.lit(1)).alias("df")))
     idf = F.log(F.lit(n_items + 1.0) / (F.col("df") + 1.0))
     weighted = counts.join(df, "word").select("doc_id", "word", "tf", F.round(F.col("tf") * idf, 9).alias("weight"))
     rank = _first([F.col("weight").desc(), F.col("word").asc()], "doc_id", n)
