@@ -68,7 +68,7 @@ def test_blocks_do_not_change_what_is_similar(spark, monkeypatch):
     items = spark.createDataFrame(rows, "item long, indices array<int>, values array<double>")
     queries = items.withColumnRenamed("item", "query")
     whole = similar.most_similar(queries, items, 5).collect()
-    monkeypatch.setattr(similar, "BLOCK_ROWS", 7)
+    monkeypatch.setattr(similar, "BLOCK_SIZE", 7 * 5)
     assert sorted(similar.most_similar(queries, items, 5).collect()) == sorted(whole)
     assert Counter(r["query"] for r in whole) == {i: 10 for i in range(60)}
 
