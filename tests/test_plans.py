@@ -54,3 +54,11 @@ def test_job_count_does_not_grow_with_the_number_of_texts(spark, data_dir):
         counts.append(len(tracker.getJobIdsForGroup(group)))
     spark.sparkContext.setJobGroup("", "")
     assert counts[0] == counts[1]
+
+
+def test_a_tag_that_ends_in_a_line_break_is_no_code(spark, tmp_path):
+    """Only outer spaces are trimmed. Tags made up for the test."""
+    tags = ["7", " 7 ", "7\n", "7\u2028", "", None, "8"]
+    spark.createDataFrame([(t,) for t in tags], "tag string").write.parquet(f"{tmp_path}/news_docs.parquet")
+    spark.createDataFrame([(7, "seven")], "_id int, name string").write.parquet(f"{tmp_path}/tag_names.parquet")
+    assert {r["name"]: r["n"] for r in corpus.sql_over_views(spark, str(tmp_path)).collect()} == {"seven": 2, None: 5}
