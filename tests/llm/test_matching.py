@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tests.llm.conftest import prose
@@ -164,3 +165,20 @@ def test_likeness_of_fingerprints(spark):
     df = df.select("i", winnowing.winnowed("a").alias("a"), winnowing.winnowed("b").alias("b"))
     got = [r["x"] for r in df.select("i", winnowing.likeness(df["a"], df["b"]).alias("x")).orderBy("i").collect()]
     assert got[:4] == [1.0, 1.0, 0.0, 1.0] and 0.15 < got[4] < 0.6 and got[5] < 0.05
+
+
+def test_each_benchmark_window_is_held_once_with_all_its_items(spark):
+    benchmark = spark.createDataFrame([("a", "x y z x y"), ("b", "y z x"), ("c", "Z!"), ("d", ""), ("e", None)], "item_id string, text string")
+    passages = decontaminate._passages(benchmark, 0, 1, 3)
+    word = {number: name.decode() for name, number in passages.terms.items()}
+    documents = {"x": 5, "y": 2, "z": 1}
+    windows = decontaminate._windows(passages, np.array([documents[word[i]] for i in range(len(word))]))
+    found = {}
+    for i, start in enumerate(windows.starts):
+        text = " ".join(word[w] for w in windows.words[start : start + 3] if w >= 0)
+        items = windows.items[windows.of_window[i] : windows.of_window[i + 1]]
+        found[text] = ("".join(word[w] for w in windows.rarest[i] if w >= 0), sorted(windows.ids[j] for j in items))
+    assert found == {"x y z": ("zyx", ["a"]), "y z x": ("zyx", ["a", "b"]), "z x y": ("zyx", ["a"]), "z": ("z", ["c"])}
+    assert len(windows.starts) == 4
+    # Windows with a word that no document has can't be found.
+    assert len(decontaminate._windows(passages, np.array([documents[word[i]] - 1 for i in range(len(word))])).starts) == 0

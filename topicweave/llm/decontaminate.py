@@ -2,9 +2,9 @@
 
 The index is split by document: each document keeps, for every word that the
 benchmark uses, the list of positions where it stands. A benchmark window is
-looked up from its rarest word: the word's positions, less its place in the
-window, are the possible starts, and the lists of the next rarer words thin
-them out until all words agree.
+looked up from its rarest word, if the document has all its words: the rarest
+word's positions, less its place in the window, are the possible starts, and the
+other words' lists, shortest first, thin them out until all words agree.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,8 @@ _WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum(
 BLOCK_BYTES = 32_000_000
 # The rarest words of a window that must stand close together for a proximity match.
 NEAR_WORDS = 3
+# Windows that are handled at a time.
+STRETCH = 65_536
 
 
 def words(text: bytes) -> list[bytes]:
@@ -35,36 +37,94 @@ def words(text: bytes) -> list[bytes]:
 
 
 @dataclass
-class TestBlock:
-    """Benchmark items that are looked for together: their words and distinct windows."""
+class Passages:
+    """Benchmark items that are looked for together: some 25 bytes a word, in arrays."""
 
-    __test__ = False
+    ids: list
+    terms: dict[bytes, int]
+    # The items' words one item after another; short items are filled up to a window with -1.
+    words: np.ndarray
+    # Where each item's words begin.
+    begins: np.ndarray
+    length: int
 
-    terms: dict[bytes, int] = field(default_factory=dict)
-    windows: dict[tuple[int, ...], set] = field(default_factory=dict)
 
-    def add(self, item_id, text: str | None, length: int) -> None:
-        found = [self.terms.setdefault(w, len(self.terms)) for w in words((text or "").encode("utf-8"))]
-        for i in range(max(1, len(found) - length + 1) if found else 0):
-            self.windows.setdefault(tuple(found[i : i + length]), set()).add(item_id)
-
-    def by_rarest(self, counts: dict[int, int]) -> dict[int, list[tuple]]:
-        """Windows by their rarest word: the window's (place, word) pairs, rarest first, its length and items."""
-        found: dict[int, list[tuple]] = {}
-        for window, items in self.windows.items():
-            order = sorted(range(len(window)), key=lambda i: (counts.get(window[i], 0), window[i], i))
-            if counts.get(window[order[0]], 0):
-                found.setdefault(window[order[0]], []).append(([(i, window[i]) for i in order], len(window), items))
-        return found
-
-
-def _block(benchmark: DataFrame, k: int, of: int, length: int) -> TestBlock:
+@dataclass
+class Windows:
+    """The distinct windows of some passages, sorted by their rarest word."""
+
+    words: np.ndarray
+    length: int
+    # Where each window begins in ``words``, and its rarest different words (-1 for none), rarest first.
+    starts: np.ndarray
+    rarest: np.ndarray
+    # The windows of rarest word ``w`` are ``of_word[w]`` to ``of_word[w + 1]``.
+    of_word: np.ndarray
+    # The items of window ``i`` are ``items[of_window[i] : of_window[i + 1]]``, as places in ``ids``.
+    of_window: np.ndarray
+    items: np.ndarray
+    ids: list
+
+
+def _passages(benchmark: DataFrame, k: int, of: int, length: int) -> Passages:
     """One of ``of`` parts of the benchmark, which are dealt by a hash of their items."""
-    block = TestBlock()
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(of))
-    for item_id, text in benchmark.select("item_id", "text").filter(part == k).collect():
-        block.add(item_id, text, length)
-    return block
+    rows = benchmark.select("item_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text")).filter(part == k).toArrow()
+    terms: dict[bytes, int] = {}
+    ids, found = [], []
+    for item_id, text in zip(rows["item_id"], rows["text"]):
+        numbers = np.array([terms.setdefault(w, len(terms)) for w in words(text.as_py())], np.int32)
+        if len(numbers):
+            ids.append(item_id.as_py())
+            found.append(np.pad(numbers, (0, max(0, length - len(numbers))), constant_values=-1))
+    begins = np.cumsum([0, *map(len, found)])
+    return Passages(ids, terms, np.concatenate([np.zeros(0, np.int32), *found]), begins, length)
+
+
+def _rarest(windows: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The ``NEAR_WORDS`` rarest different words of each window, rarest first; -1 where it has fewer."""
+    rank = np.empty(len(counts) + 1, np.int32)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    rank[-1] = len(counts)  # Filling comes last.
+    word = np.append(np.argsort(counts, kind="stable"), -1).astype(np.int32)
+    ranks = np.sort(rank[windows], axis=1)
+    found = np.full((len(windows), NEAR_WORDS), len(counts), np.int32)
+    found[:, 0] = ranks[:, 0]
+    for i in range(1, NEAR_WORDS):
+        found[:, i] = np.where(ranks > found[:, i - 1 : i], ranks, len(counts)).min(axis=1)
+    return word[found]
+
+
+def _windows(passages: Passages, counts: np.ndarray) -> Windows:
+    """Every window of which all words stand in documents; ``counts`` has the documents of each word."""
+    begins, length = passages.begins, passages.length
+    per_item = np.diff(begins) - length + 1
+    item = np.repeat(np.arange(len(per_item), dtype=np.int32), per_item)
+    starts = np.arange(len(item)) + np.repeat(begins[:-1] - np.cumsum(per_item) + per_item, per_item)
+    if len(starts):
+        every = np.lib.stride_tricks.sliding_window_view(passages.words, length)[starts]
+        distinct, first, same = np.unique(every, axis=0, return_index=True, return_inverse=True)
+        rarest = np.concatenate([_rarest(distinct[i : i + STRETCH], counts) for i in range(0, len(distinct), STRETCH)])
+        starts, same = starts[first], same.reshape(-1)
+    else:
+        rarest, same = np.zeros((0, NEAR_WORDS), np.int32), starts
+    order = np.argsort(rarest[:, 0], kind="stable")
+    order = order[counts[rarest[order, 0]] > 0]
+    place = np.full(len(rarest), -1)
+    place[order] = np.arange(len(order))
+    window = place[same]
+    item, window = item[window >= 0], window[window >= 0]
+    by_window = np.argsort(window, kind="stable")
+    return Windows(
+        passages.words,
+        length,
+        starts[order].astype(np.int32),
+        rarest[order],
+        np.searchsorted(rarest[order, 0], np.arange(len(counts) + 1)),
+        np.searchsorted(window[by_window], np.arange(len(order) + 1)).astype(np.int32),
+        item[by_window],
+        passages.ids,
+    )
 
 
 def _indexed(terms: dict[bytes, int], keep_text: bool) -> Callable:
@@ -100,7 +160,7 @@ def _indexed(terms: dict[bytes, int], keep_text: bool) -> Callable:
     return run
 
 
-def _document_counts(index: DataFrame) -> dict[int, int]:
+def _document_counts(index: DataFrame, n_terms: int) -> np.ndarray:
     """In how many documents each benchmark word stands."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +174,9 @@ def _document_counts(index: DataFrame) -> dict[int, int]:
         yield pa.record_batch({"word": seen.astype(np.int32), "n": counts[seen]})
 
     rows = index.select("words").mapInArrow(run, "word int, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
-    return dict(zip(rows["word"].to_pylist(), rows["n"].to_pylist()))
+    counts = np.zeros(n_terms, np.int64)
+    counts[rows["word"].to_numpy()] = rows["n"].to_numpy()
+    return counts
 
 
 def _close(lists: list[list[int]], span: int) -> bool:
@@ -125,43 +187,71 @@ def _close(lists: list[list[int]], span: int) -> bool:
     return False
 
 
-def _matched(by_rarest: dict[int, list[tuple]], near_span: int) -> Callable:
+def _matched(windows: Windows, near_span: int) -> Callable:
     """Arrow function: the hit spans and items of each indexed document."""
+    places = np.arange(windows.length)
+
+    def names(found: list[int]) -> set:
+        return {windows.ids[i] for w in found for i in windows.items[windows.of_window[w] : windows.of_window[w + 1]]}
 
-    def of(found: list[int], ends: list[int], positions: list[int]) -> tuple[list[tuple[int, int]], set, set]:
-        lists = {w: positions[a:b] for w, a, b in zip(found, [0, *ends], ends)}
+    def of(found: np.ndarray, ends: np.ndarray, positions: np.ndarray, stands: np.ndarray) -> tuple[list[tuple[int, int]], set, set]:
+        """``stands`` tells for each word whether the document has it; filling always counts as there."""
+        lists: dict[int, list[int]] = {}
         sets: dict[int, set[int]] = {}
-        spans, items, near = [], set(), set()
-        for word in found:
-            for order, length, names in by_rarest.get(word, ()):
-                starts = [p - order[0][0] for p in lists[word]]
-                for place, other in order[1:]:
-                    if other not in lists:
-                        starts = []
-                        break
-                    if other not in sets:
-                        sets[other] = set(lists[other])
-                    starts = [s for s in starts if s + place in sets[other]]
-                    if not starts:
-                        break
+        close: dict[tuple[int, ...], bool] = {}
+        spans, whole, near = [], [], []
+
+        def at(word: int) -> list[int]:
+            if word not in lists:
+                i = np.searchsorted(found, word)
+                lists[word] = positions[ends[i - 1] if i else 0 : ends[i]].tolist()
+            return lists[word]
+
+        first, n = windows.of_word[found], windows.of_word[found + 1] - windows.of_word[found]
+        tried = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        for i in range(0, len(tried), STRETCH):
+            some = tried[i : i + STRETCH]
+            rarest = windows.rarest[some]
+            # All rarest words first: few windows get further.
+            some, rarest = (x[stands[rarest].all(axis=1)] for x in (some, rarest))
+            complete = stands[windows.words[windows.starts[some][:, None] + places]].all(axis=1)
+            for window, rare, is_complete in zip(some.tolist(), rarest.tolist(), complete.tolist()):
+                starts: list[int] = []
+                if is_complete:
+                    begin = windows.starts[window]
+                    text = [w for w in windows.words[begin : begin + windows.length].tolist() if w >= 0]
+                    starts = [p - text.index(rare[0]) for p in at(rare[0])]
+                    for place in sorted(range(len(text)), key=lambda i: len(at(text[i]))):
+                        if text[place] not in sets:
+                            sets[text[place]] = set(at(text[place]))
+                        starts = [s for s in starts if s + place in sets[text[place]]]
+                        if not starts:
+                            break
                 if starts:
-                    spans += [(s, s + length) for s in starts]
-                    items |= names
-                elif not names <= near:
-                    rarest = list(dict.fromkeys(w for _, w in order))[:NEAR_WORDS]
-                    if len(rarest) == NEAR_WORDS and all(w in lists for w in rarest) and _close([lists[w] for w in rarest], near_span):
-                        near |= names
-        return spans, items, near - items
+                    spans += [(s, s + len(text)) for s in starts]
+                    whole.append(window)
+                elif rare[-1] >= 0:
+                    # Windows next to each other mostly have the same rarest words.
+                    if (key := tuple(rare)) not in close:
+                        close[key] = _close([at(w) for w in rare], near_span)
+                    if close[key]:
+                        near.append(window)
+        items = names(whole)
+        return spans, items, names(near) - items
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchors = np.array(sorted(by_rarest), np.int32)
+        stands = np.zeros(len(windows.of_word), bool)
+        stands[-1] = True
         for batch in batches:
             hits, items, near = (batch.column(c).to_pylist() for c in ("hits", "items", "near_items"))
             found, ends, positions = (batch.column(c) for c in ("words", "ends", "positions"))
             for i in range(batch.num_rows):
-                if not np.isin(found[i].values.to_numpy(zero_copy_only=False), anchors).any():
+                own = found[i].values.to_numpy(zero_copy_only=False)
+                if not (windows.of_word[own + 1] > windows.of_word[own]).any():
                     continue
-                spans, new, close = of(found[i].as_py(), ends[i].as_py(), positions[i].as_py())
+                stands[own] = True
+                spans, new, close = of(own, *(x[i].values.to_numpy(zero_copy_only=False) for x in (ends, positions)), stands)
+                stands[own] = False
                 merged: list[list[int]] = []
                 for a, b in sorted([*((x["start"], x["end"]) for x in hits[i]), *spans]):
                     if merged and a <= merged[-1][1]:
@@ -205,14 +295,14 @@ def benchmark_matches(
     state = docs.select("doc_id", "text", *none)
     blocks = max(1, math.ceil((benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes))
     for k in range(blocks):
-        block = _block(benchmark, k, blocks, window)
+        passages = _passages(benchmark, k, blocks, window)
         index = state.mapInArrow(
-            _indexed(block.terms, k + 1 < blocks),
+            _indexed(passages.terms, k + 1 < blocks),
             f"doc_id {ids}, text string, n_words long, words array<int>, ends array<int>, positions array<int>, {found}",
         )
         index = stored(index, "postings")
         state = index.mapInArrow(
-            _matched(block.by_rarest(_document_counts(index)), near_span), f"doc_id {ids}, text string, n_words long, {found}"
+            _matched(_windows(passages, _document_counts(index, len(passages.terms))), near_span), f"doc_id {ids}, text string, n_words long, {found}"
         )
     n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
     state = state.drop("text").withColumn("n_hit", n_hit)
