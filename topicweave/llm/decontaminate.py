@@ -24,7 +24,8 @@ from topicweave.llm.tables import stored
 # Lower-cases A-Z and blanks every ASCII byte that is no digit or letter.
 _WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 # Benchmark text that is looked for in one pass over the documents; more takes more passes.
-BLOCK_BYTES = 32_000_000
+# Preparing a block takes some 40 times its size in memory, or 650 MB.
+BLOCK_BYTES = 16_000_000
 # The rarest words of a window that must stand close together for a proximity match.
 NEAR_WORDS = 3
 # Windows that are handled at a time.
