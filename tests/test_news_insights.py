@@ -71,6 +71,9 @@ def test_blocks_do_not_change_what_is_similar(spark, monkeypatch):
     monkeypatch.setattr(similar, "BLOCK_SIZE", 7 * 5)
     assert sorted(similar.most_similar(queries, items, 5).collect()) == sorted(whole)
     assert Counter(r["query"] for r in whole) == {i: 10 for i in range(60)}
+    # Blocks are met where they are stored; no vector is copied for each block of the other side.
+    plan = similar.most_similar(queries, items, 5)._jdf.queryExecution().toString()
+    assert "CartesianProduct" in plan and "Generate" not in plan
 
 
 def test_tag_classifier_follows_bayes_rule(spark):
