@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,6 +91,17 @@ def test_made_up_author_names(spark, tmp_path):
     assert len(rows) == len(set(rows)) and set(map(tuple, rows)) == pairs_by_hand(names)
 
 
+@pytest.mark.parametrize("at_once", [1, 3, 100])
+def test_close_pairs_across_parts(monkeypatch, at_once):
+    monkeypatch.setattr(similar, "WORDS_AT_ONCE", at_once)
+    texts = [[5, 7, 5, -2, 5], [], [7], [7, 7, 9]]
+    got = Counter()
+    for batch in similar._close_pairs([pa.RecordBatch.from_arrays([pa.array(texts, pa.list_(pa.int64()))], ["words"])], 2):
+        for row in batch.to_pylist():
+            got[row["a"], row["b"]] += row["c"]
+    assert got == Counter(tuple(sorted((t[i], t[j]))) for t in texts for i in range(len(t)) for j in range(i + 1, min(i + 3, len(t))))
+
+
 def test_related_words(spark, sf001):
     items = [r["w"] for r in corpus.latest_crawls(spark, sf001).select(spoken_words("text").alias("w")).collect()]
     n = Counter(w for i in items for w in i)
