@@ -91,6 +91,12 @@ def test_made_up_author_names(spark, tmp_path):
     assert len(rows) == len(set(rows)) and set(map(tuple, rows)) == pairs_by_hand(names)
 
 
+def test_names_are_not_sent_to_every_task(spark, tmp_path):
+    spark.createDataFrame([("Ana",), ("Anna",)], "name string").write.parquet(f"{tmp_path}/article_docs.parquet")
+    found = documents.match_author_names(spark, str(tmp_path))
+    assert found.count() == 1 and "BroadcastHashJoin" not in found._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("at_once", [1, 3, 100])
 def test_close_pairs_across_parts(monkeypatch, at_once):
     monkeypatch.setattr(similar, "WORDS_AT_ONCE", at_once)

@@ -203,13 +203,14 @@ def match_author_names(spark: SparkSession, data_dir: str, source: dict | None =
         lambda i: F.struct(i.alias("place"), F.concat(F.substring("folded", F.lit(1), i - 1), F.substring("folded", i + 1, F.length("folded"))).alias("rest")),
     )
     shorter = cut_lineage(forms.where("folded != ''").select("folded", F.inline(without)))
+    # All sides grow with the names, so none is sent whole to every task.
     one, other = shorter.select(F.col("folded").alias("a"), "place", "rest"), shorter.select(F.col("folded").alias("b"), "place", "rest")
-    replaced = one.join(other, ["place", "rest"]).where("a < b").select("a", "b")
-    added = shorter.select(F.col("folded").alias("b"), F.col("rest").alias("a")).distinct().join(forms.select(F.col("folded").alias("a")), "a").select("a", "b")
+    replaced = one.join(other.hint("merge"), ["place", "rest"]).where("a < b").select("a", "b")
+    added = shorter.select(F.col("folded").alias("b"), F.col("rest").alias("a")).distinct().join(forms.select(F.col("folded").alias("a")).hint("merge"), "a").select("a", "b")
     pairs = replaced.unionByName(added).withColumn("distance", F.lit(1)).unionByName(forms.select(F.col("folded").alias("a"), F.col("folded").alias("b"), F.lit(0).alias("distance")))
 
     first, second = (folded.select(F.col("folded").alias(k), F.struct("name", "n").alias(f"name_{k}")) for k in "ab")
-    both = pairs.join(first, "a").join(second, "b").where((F.col("distance") == 1) | (F.col("name_a.name") < F.col("name_b.name")))
+    both = pairs.join(first.hint("merge"), "a").join(second.hint("merge"), "b").where((F.col("distance") == 1) | (F.col("name_a.name") < F.col("name_b.name")))
     low, high = F.least("name_a", "name_b"), F.greatest("name_a", "name_b")
     return both.select(low["name"].alias("name_a"), high["name"].alias("name_b"), "distance", low["n"].alias("n_a"), high["n"].alias("n_b"))
 
