@@ -176,3 +176,21 @@ def test_retrained_corpus_model(spark, data_root):
         table[r["code"], r["new_topic"]] = r["similarity"]
     best = max(sum(table[i, p] for i, p in enumerate(order)) for order in itertools.permutations(range(7)))
     assert sum(r["similarity"] for r in rows if r["matched"]) == pytest.approx(best, abs=1e-9)
+
+
+@pytest.fixture
+def few_news(spark, tmp_path):
+    """Made-up news about two things."""
+    rows = [(i, str(i % 2), "ball goal team" if i % 2 else "tax vote law") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, tag string, text string")
+    docs.withColumn("crawled_at", F.lit("2026-01-01").cast("timestamp_ntz")).write.parquet(f"{tmp_path}/news_docs.parquet")
+    spark.createDataFrame([("0", "politics"), ("1", "sport")], "_id string, name string").write.parquet(f"{tmp_path}/tag_names.parquet")
+    spark.createDataFrame([("ball",)], "word string").write.parquet(f"{tmp_path}/lexicon_words.parquet")
+    return str(tmp_path)
+
+
+def test_topics_of_the_rows_are_not_inferred_again_to_list_the_names(spark, few_news, monkeypatch):
+    plans, listed = [], labeling.names_list
+    monkeypatch.setattr(labeling, "names_list", lambda names: plans.append(names._jdf.queryExecution().toString()) or listed(names))
+    news.train_named_topics(spark, few_news)
+    assert len(plans) == 1 and "UDF" not in plans[0]

@@ -185,6 +185,8 @@ def train_bundle(
         means = labeling.label_topic_means(dists)
         names = labeling.name_topics(labeling.best_label_per_topic(means), tag_names)
         names.coalesce(1).write.mode("overwrite").parquet(f"{path}/topic_names")
+        # Read back, as the topics of all rows would be inferred again.
+        names = spark.read.parquet(f"{path}/topic_names")
         steps.done("topic names")
 
         log_likelihood = float(lda_model.logLikelihood(feats))
