@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LocalLDAModel
 from pyspark.sql import functions as F
 
 from topicweave.operators import labeling, topics
@@ -194,3 +195,11 @@ def test_topics_of_the_rows_are_not_inferred_again_to_list_the_names(spark, few_
     monkeypatch.setattr(labeling, "names_list", lambda names: plans.append(names._jdf.queryExecution().toString()) or listed(names))
     news.train_named_topics(spark, few_news)
     assert len(plans) == 1 and "UDF" not in plans[0]
+
+
+def test_each_query_evaluates_the_model_once(spark, few_news, monkeypatch):
+    calls, evaluate = [], LocalLDAModel.logLikelihood
+    monkeypatch.setattr(LocalLDAModel, "logLikelihood", lambda self, rows: calls.append(1) or evaluate(self, rows))
+    trained = news.lda_log_likelihood(spark, few_news).first()[0]
+    assert len(calls) == 1
+    assert math.isclose(news.lda_log_likelihood(spark, few_news).first()[0], trained, rel_tol=1e-9) and len(calls) == 2

@@ -97,11 +97,16 @@ def training_state(spark: SparkSession, data_dir: str, tables: tuple = ("news_do
 
 def ensure_bundle(spark: SparkSession, data_dir: str) -> TopicBundle:
     """The bundle trained on the tables that ``data_dir`` holds now; trained and saved first if there is none."""
+    return _current_bundle(spark, data_dir)[0]
+
+
+def _current_bundle(spark: SparkSession, data_dir: str) -> tuple[TopicBundle, bool]:
+    """The bundle of :func:`ensure_bundle`, and whether this call trained it."""
     path = bundle_path(spark, data_dir)
     last = last_published(spark, path)
-    if last is None or last["trained_on"] != training_state(spark, data_dir):
+    if train := last is None or last["trained_on"] != training_state(spark, data_dir):
         train_named_topics(spark, data_dir)
-    return load_bundle(spark, path)
+    return load_bundle(spark, path), train
 
 
 # ---------------------------------------------------------------- features
@@ -162,10 +167,9 @@ def check_width(pipeline, width: int) -> None:
 # ---------------------------------------------------------------- topic model
 
 
-def _training_features(spark: SparkSession, data_dir: str):
-    """The bundle and its training rows' features, in the layout used when it was fitted."""
-    bundle = ensure_bundle(spark, data_dir)
-    return bundle, bundle.training_features(read_corpus(spark, data_dir)).select("tfidf")
+def _training_features(spark: SparkSession, data_dir: str, bundle: TopicBundle) -> DataFrame:
+    """The features of the bundle's training rows, in the layout used when it was fitted."""
+    return bundle.training_features(read_corpus(spark, data_dir)).select("tfidf")
 
 
 def lda_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,22 +181,28 @@ def lda_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lda_log_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row: the variational lower bound on the training rows' log likelihood."""
-    bundle, feats = _training_features(spark, data_dir)
-    ll = bundle.lda.logLikelihood(feats)
+    """One row: the variational lower bound on the training rows' log likelihood.
+
+    Training ends with this evaluation, so it isn't repeated if the model had to be trained first.
+    """
+    bundle, trained = _current_bundle(spark, data_dir)
+    ll = bundle.meta["log_likelihood"] if trained else bundle.lda.logLikelihood(_training_features(spark, data_dir, bundle))
     return spark.createDataFrame([(float(ll),)], "log_likelihood double")
 
 
 def lda_log_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row: the upper bound on the training rows' log perplexity."""
+    """One row: the upper bound on the training rows' log perplexity; see :func:`lda_log_likelihood`."""
     from topicweave.plans.bundle import total_weight
 
-    bundle, feats = _training_features(spark, data_dir)
-    feats = feats.persist()
-    try:
-        lp = -bundle.lda.logLikelihood(feats) / total_weight(feats)
-    finally:
-        feats.unpersist()
+    bundle, trained = _current_bundle(spark, data_dir)
+    if trained:
+        lp = bundle.meta["log_perplexity"]
+    else:
+        feats = _training_features(spark, data_dir, bundle).persist()
+        try:
+            lp = -bundle.lda.logLikelihood(feats) / total_weight(feats)
+        finally:
+            feats.unpersist()
     return spark.createDataFrame([(float(lp),)], "log_perplexity double")
 
 
