@@ -9,10 +9,10 @@ share a kept hash, while about two in ``window + 1`` hashes are kept.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 from topicweave.llm.spans import rolling
 
@@ -43,10 +43,13 @@ def prints(text: bytes, gram: int, window: int) -> tuple[np.ndarray, np.ndarray]
 def winnowed(text: str | Column = "text", gram: int = 12, window: int = 40) -> Column:
     """A text's fingerprint as a struct of two arrays, ``hashes`` and ``positions``. Null counts as empty."""
 
-    @pandas_udf("struct<hashes: array<long>, positions: array<long>>")
-    def run(texts: pd.Series) -> pd.DataFrame:
-        found = [prints(t.encode("utf-8") if t else b"", gram, window) for t in texts]
-        return pd.DataFrame({"hashes": [h for h, _ in found], "positions": [p for _, p in found]})
+    @arrow_udf("struct<hashes: array<long>, positions: array<long>>")
+    def run(texts: pa.Array) -> pa.Array:
+        # Texts are taken out of the batch one by one, so that no second copy of all of them is held.
+        found = [prints((t.as_py() or "").encode("utf-8"), gram, window) for t in texts]
+        ends = pa.array(np.cumsum([0, *(len(h) for h, _ in found)]), pa.int32())
+        columns = [pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int64), *(f[side] for f in found)])) for side in (0, 1)]
+        return pa.StructArray.from_arrays(columns, ["hashes", "positions"])
 
     return run(text)
 
