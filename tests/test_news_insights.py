@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LocalLDAModel
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck
@@ -125,3 +126,11 @@ def test_topic_counts_are_compared_on_equal_terms(spark, data_root):
     weights = [-r["log_likelihood"] / r["log_perplexity"] for r in rows]
     assert math.isclose(*weights) and weights[0] > 0
     assert [r["best"] for r in rows] == [r["log_perplexity"] == min(q["log_perplexity"] for q in rows) for r in rows]
+
+
+def test_topic_counts_prepare_the_topics_once_per_model(spark, data_root, monkeypatch):
+    # Spark ML's method prepares all topics again for each row that it gets.
+    rows, evaluate = [], LocalLDAModel.logLikelihood
+    monkeypatch.setattr(LocalLDAModel, "logLikelihood", lambda self, docs: rows.append(docs.count()) or evaluate(self, docs))
+    assert evaluation.compare_topic_counts(spark, f"{data_root}/sf0.01", counts=(3, 5)).count() == 2
+    assert sum(rows) == 0

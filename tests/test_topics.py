@@ -127,6 +127,16 @@ def test_likelihood_recomputed_from_tables_matches_training(planted):
     assert math.isclose(lp, bundle.meta["log_perplexity"], rel_tol=1e-9)
 
 
+def test_likelihood_is_that_of_spark_ml(planted):
+    bundle, _, docs = planted
+    feats = bundle.training_features(docs)
+    assert math.isclose(topics.log_likelihood(bundle.lda, feats), bundle.lda.logLikelihood(feats), rel_tol=1e-6)
+    # Rows without words add nothing to the topics' own part.
+    without_words = bundle.training_features(docs.where("text IS NULL"))
+    assert without_words.count() == 1
+    assert topics.log_likelihood(bundle.lda, without_words) == bundle.lda.logLikelihood(feats.limit(0))
+
+
 def test_names_recomputed_from_saved_bundle_agree(planted, spark):
     bundle, names, docs = planted
     again = load_bundle(spark, bundle.path)

@@ -8,13 +8,18 @@ not bounded by driver memory.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicweave.functions.vectors import vector_parts
+
 # Settings of the production topic model: topics, iterations, mini-batch
 # fraction, learning offset and decay, and the fixed seed.
 DEFAULT_K = 7
@@ -56,8 +61,6 @@ def topic_term_weights(spark: SparkSession, model: LocalLDAModel) -> DataFrame:
     The matrix has k x width cells and is already held by the driver as part
     of the model.
     """
-    import pandas as pd
-
     values = model.topicsMatrix().toArray()  # width x k
     width, k = values.shape
     frame = pd.DataFrame(
@@ -89,6 +92,57 @@ def dist_array(dist_vec_col: str = "dist_vec") -> "F.Column":
     return vector_to_array(F.col(dist_vec_col))
 
 
+def _digamma(x: np.ndarray) -> np.ndarray:
+    """The derivative of the log gamma function for numbers above 0, by its series from ``x + 8`` on."""
+    far = x + 8
+    r = far**-2.0
+    series = np.log(far) - 0.5 / far - r * (1 / 12 - r * (1 / 120 - r * (1 / 252 - r * (1 / 240 - r / 132))))
+    return series - sum(1 / (x + i) for i in range(8))
+
+
+_log_gamma = np.vectorize(math.lgamma, otypes=[float])
+
+
+def log_likelihood(model: LocalLDAModel, docs: DataFrame) -> float:
+    """The variational lower bound on the log likelihood of all rows, whose features are sparse vectors.
+
+    It is the bound of Spark ML's ``logLikelihood``, which prepares the whole topic
+    matrix again for every row. Here the matrix is prepared once, and a row costs its
+    inference and its own buckets. Inference starts from other random
+    values, so the two results differ by as much as its tolerance allows.
+    """
+    prior, weights = model.estimatedDocConcentration().toArray(), model.topicsMatrix().toArray()
+    log_weights = _digamma(weights) - _digamma(weights.sum(axis=0))  # expected, width x k
+
+    @F.pandas_udf("double")
+    def bound(dist: pd.Series, buckets: pd.Series, counts: pd.Series) -> pd.Series:
+        if dist.empty:
+            return pd.Series(dtype="float64")
+        row = np.repeat(np.arange(len(dist)), buckets.map(len))
+        bucket, count = np.concatenate(buckets.to_numpy()), np.concatenate(counts.to_numpy())
+        total = np.bincount(row, count, len(dist))[:, None]
+        # The Dirichlet parameters add up to those of the prior and the counts. Rows without counts keep the prior and add 0.
+        found = np.where(total > 0, np.stack(dist.to_numpy()) * (prior.sum() + total), prior)
+        log_dist = _digamma(found) - _digamma(found.sum(axis=1, keepdims=True))
+        log_count = np.full(len(row), -np.inf)
+        for of_row, of_bucket in zip(log_dist.T, log_weights.T):
+            log_count = np.logaddexp(log_count, of_row[row] + of_bucket[bucket])
+        return pd.Series(
+            np.bincount(row, count * log_count, len(dist))
+            + ((prior - found) * log_dist + _log_gamma(found) - _log_gamma(prior)).sum(axis=1)
+            + math.lgamma(prior.sum())
+            - _log_gamma(found.sum(axis=1))
+        )
+
+    features = model.getFeaturesCol()
+    inferred = model.transform(docs.select(features)).select(
+        dist_array(model.getTopicDistributionCol()).alias("dist"), vector_parts(features).alias("v")
+    )
+    of_docs = inferred.agg(F.sum(bound("dist", "v.indices", "v.values"))).first()[0] or 0.0
+    # Without any row, the bound is that of the topics themselves.
+    return of_docs + model.logLikelihood(docs.limit(0))
+
+
 def topic_similarity(old: LocalLDAModel, new: LocalLDAModel) -> np.ndarray:
     """Cosine of the bucket weights of every old topic (row) and new topic (column)."""
     sides = [model.topicsMatrix().toArray() for model in (old, new)]

@@ -43,7 +43,7 @@ def compare_topic_counts(spark: SparkSession, data_dir: str, counts: tuple = (5,
         weight = total_weight(unseen)
         found = []
         for k in counts:
-            likelihood = float(topics.lda_estimator(k=k).fit(seen).logLikelihood(unseen))
+            likelihood = topics.log_likelihood(topics.lda_estimator(k=k).fit(seen), unseen)
             found.append((k, likelihood, -likelihood / weight))
     finally:
         train.unpersist()
