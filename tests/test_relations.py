@@ -108,6 +108,22 @@ def test_close_pairs_across_parts(monkeypatch, at_once):
     assert got == Counter(tuple(sorted((t[i], t[j]))) for t in texts for i in range(len(t)) for j in range(i + 1, min(i + 3, len(t))))
 
 
+def test_pairs_with_a_rare_word_are_not_shuffled(spark):
+    """Words without an id are rare; texts made up for the test, with a repeated and an empty one."""
+    texts = [["a", "x", "b", "a"], ["a", "x", "b", "a"], ["x", "y"], ["b", "b", "y"], []]
+    items = spark.createDataFrame([(t,) for t in texts], "words array<string>")
+    ids = spark.createDataFrame([("a", 1), ("b", 2)], "word string, id bigint")
+    found = similar._common_pairs(items, ids, 2)
+    got = Counter()
+    for r in found.collect():
+        got[tuple(sorted((r["id_a"], r["id_b"])))] += r["c"]
+    assert got == {(1, 2): 4, (2, 2): 1}
+    plan = found._jdf.queryExecution().sparkPlan().toString().splitlines()
+    joins, sums = ([i for i, line in enumerate(plan) if node in line] for node in ("BroadcastHashJoin", "HashAggregate"))
+    # A plan's first line is its last step.
+    assert len(joins) == 2 and sums and max(sums) < min(joins)
+
+
 def test_related_words(spark, sf001):
     items = [r["w"] for r in corpus.latest_crawls(spark, sf001).select(spoken_words("text").alias("w")).collect()]
     n = Counter(w for i in items for w in i)
