@@ -29,6 +29,25 @@ def test_matches_sql(spark, data_root, folder, job, sql):
     assert_same(job(spark, data_dir), duck(data_dir), sql)
 
 
+def test_words_are_counted_within_their_row(spark):
+    """Texts made up for the test: repeated ids and texts, no text, and no words."""
+    texts = [(1, "b A ， a b a"), (1, "a"), (2, "a"), (2, "a"), (None, "x"), (3, None), (4, ""), (5, " ，\u3000 ")]
+    found = keywords._counted_words(spark.createDataFrame(texts, "doc_id long, text string"))
+    want = [(1, "a", 3), (1, "b", 2), (1, "a", 1), (2, "a", 1), (2, "a", 1), (None, "x", 1)]
+    assert Counter(tuple(r) for r in found.collect()) == Counter(want)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("common_in", [1, 20, 10**9])
+def test_common_and_rare_words_weigh_alike(spark, odd_dir, monkeypatch, common_in):
+    """No word is common, some are, or all are; rare words alone are shuffled to meet their frequencies."""
+    monkeypatch.setattr(keywords, "COMMON_IN", common_in)
+    found = keywords.extract_keywords(spark, odd_dir)
+    assert_same(found, duck(odd_dir), keywords.KEYWORDS_SQL)
+    joins = [line for line in found._jdf.queryExecution().sparkPlan().toString().splitlines() if "Join" in line]
+    assert sum("BroadcastHashJoin" in line for line in joins) >= 2 and sum("LeftAnti" in line for line in joins) == 1
+
+
 def test_new_words_are_found_in_small_texts(spark, tmp_path):
     # Made-up texts: 天地 always stands together, between changing neighbours.
     around = "甲乙丙丁戊己庚辛"
