@@ -40,6 +40,19 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     assert "title" not in scan and "source" not in scan
 
 
+def test_tokens_are_shuffled_as_texts(spark, tmp_path):
+    """Rows made up for the test: copies, repeated ids, missing ids and texts, and texts that differ only in space and case."""
+    rows = [(1, "A  b\tc"), (1, "A  b\tc"), (1, " a b C\n"), (1, "a b"), (None, "x"), (None, "x"), (2, None), (2, ""), (2, " \r\n"), (3, "a\u3000b \u00a0 c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "CAST(NULL AS timestamp_ntz) AS crawled_at")
+    docs.write.parquet(f"{tmp_path}/news_docs.parquet")
+    found = news.tokenize(spark, str(tmp_path))
+    want = [(1, ["a", "b", "c"]), (1, ["a", "b"]), (None, ["x"]), (2, []), (3, ["a\u3000b", "\u00a0", "c"])]
+    assert sorted(map(str, found.select("doc_id", "tokens").collect())) == sorted(f"Row(doc_id={i}, tokens={t})" for i, t in want)
+    grouped = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line]
+    # The first list of an aggregate is what it groups by.
+    assert len(grouped) == 1 and "joined" in grouped[0].split("]")[0] and "tokens" not in grouped[0].split("]")[0]
+
+
 def test_job_count_does_not_grow_with_the_number_of_texts(spark, data_dir):
     from topicweave.session import read_table
 

segment_unknown_words: shuffle texts instead of token lists

Symptom: segment_unknown_words shuffles 149 MB over 50,750 news rows and 8,000 requests (49 MB of Parquet).
Evidence: The event log shows that 137 MB of it are the token lists of the news, which tokenize shuffles to drop repeated rows before the character model is trained.
Fix: tokenize joins the tokens to one text with single spaces, drops repeated rows, and splits the texts again. Tokens hold no spaces, so the result is the same. Copies are still dropped within each task first.
Effect: at 1 GB of input CPU 948 -> 943 s, shuffle 1.45 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 16 -> 28 s, peak JVM execution memory of a task 271 -> 137 MB; at 6 GB of input CPU 3703 -> 3754 s, shuffle 8.62 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 2.90 GB, longest task 20 -> 30 s, peak JVM execution memory of a task 474 -> 172 MB; with hot keys, at 1 GB of input CPU 906 -> 956 s, shuffle 1.45 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 15 -> 26 s, peak JVM execution memory of a task 271 -> 137 MB.

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicweave.functions.text import tokens
+from topicweave.functions.text import space_words, tokens
 from topicweave.operators import features, labeling, segment as seg, topics
 from topicweave.operators.characters import CharacterModel, character_counts
 from topicweave.plans.bundle import TopicBundle, last_published, load_bundle, publish, train_bundle, training_rows
@@ -115,7 +115,10 @@ def _current_bundle(spark: SparkSession, data_dir: str) -> tuple[TopicBundle, bo
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, crawled_at, tokens``: lower-cased tokens split at ASCII white-space runs."""
     docs = read_corpus(spark, data_dir).select(*DOC_KEY, "text")
-    return distinct_documents(features.tokenizer_stage("text").transform(docs).select(*DOC_KEY, "tokens"))
+    tokenized = features.tokenizer_stage("text").transform(docs)
+    # Tokens hold no spaces. Joined to one text they take half the room of a list in the shuffle.
+    joined = distinct_documents(tokenized.select(*DOC_KEY, F.array_join("tokens", " ").alias("joined")))
+    return joined.select(*DOC_KEY, space_words("joined").alias("tokens"))
 
 
 def hashing_tf(spark: SparkSession, data_dir: str, width: int = features.DEFAULT_WIDTH) -> DataFrame:
