@@ -96,6 +96,18 @@ def test_blocks_do_not_change_what_is_similar(spark, monkeypatch):
     assert "CartesianProduct" in plan and "Generate" not in plan
 
 
+@pytest.mark.parametrize("block_size", [7 * 5, 4_096_000])
+def test_vectors_compared_with_each_other_are_stored_once(spark, monkeypatch, block_size):
+    rows = [(i, [i % 3, 3 + i % 2], [1.0, 1.0 + i % 4]) for i in range(60)] + [(60, [], []), (61, [1], [0.0]), (7, [1], [2.0])]
+    queries = spark.createDataFrame(rows, "query long, indices array<int>, values array<double>")
+    want = similar.most_similar(queries, queries.withColumnRenamed("query", "item"), 5).collect()
+    monkeypatch.setattr(similar, "BLOCK_SIZE", block_size)
+    stored, store = [], similar._blocks
+    monkeypatch.setattr(similar, "_blocks", lambda *args, **how: stored.append(store(*args, **how)) or stored[-1])
+    assert sorted(similar.most_similar(queries, None, 5).collect()) == sorted(want)
+    assert len(stored) == 1
+
+
 def test_tag_classifier_follows_bayes_rule(spark):
     # Made-up texts. Codes have a gap; 5 and 9 have equally many documents.
     train = [(5, "a a b"), (5, "a c"), (9, "b b"), (9, "c c b"), (2, "d")]
